@@ -14,12 +14,22 @@ from tweetlake.functions.columns import strict_bigint
 from tweetlake.schema import TWEET_COLUMNS
 
 
-def _latest(rows: DataFrame, *tie_break: str) -> DataFrame:
-    """One row per tweet_id: the largest retweet_count, then ``tie_break``."""
-    order = F.struct(F.col("retweet_count"), *[F.col(c) for c in tie_break])
-    row = F.struct(*[F.col(c) for c in TWEET_COLUMNS])
-    return (rows.groupBy("tweet_id").agg(F.max_by(row, order).alias("row"))
-            .select("row.*"))
+# Versions of a tweet are ranked by retweet_count; equal counts fall back to
+# the remaining columns, so the kept row never depends on the data layout.
+_TIE_BREAK = ("created_at", "text", "user_id", "lang", "country", "hashtags")
+
+
+def _latest(rows: DataFrame, *first: str) -> DataFrame:
+    """One row per tweet_id: the largest retweet_count, then ``first``.
+
+    The greatest of one struct per group is a partial aggregate, so copies
+    of a tweet are reduced inside each task before the shuffle.
+    """
+    ranked = F.struct(F.col("retweet_count").alias("_rc"), *[F.col(c) for c in first],
+                      *[F.col(c).alias(f"_{c}") for c in _TIE_BREAK],
+                      F.struct(*[F.col(c) for c in TWEET_COLUMNS]).alias("row"))
+    return (rows.groupBy("tweet_id").agg(F.max(ranked).alias("best"))
+            .select("best.row.*"))
 
 
 def current_tweets(stored: DataFrame) -> DataFrame:
