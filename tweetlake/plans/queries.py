@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
+from tweetlake.operators import networks as NW
 from tweetlake.operators import saved_counts as S
+from tweetlake.operators import sketches as SK
 from tweetlake.operators import tables as TB
 from tweetlake.operators.ranking import top_count_levels, top_k, top_k_per_group
 from tweetlake.operators.records import hashtag_occurrences as _occurrences
@@ -288,3 +290,52 @@ def hashtag_totals_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time hashtag totals of the stored table and the new archive."""
     first = ingest.first_complete_records(parsed_archive(spark, data_dir))
     return TB.hashtag_totals_all_sources(stored_tweets(spark, data_dir), first)
+
+
+# Approximate answers --------------------------------------------------
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_distinct_authors(archive_records(spark, data_dir))
+
+
+def approx_distinct_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_distinct_users_per_hashtag(archive_records(spark, data_dir))
+
+
+def approx_distinct_users_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_distinct_users_per_country(archive_records(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_daily_active_users(archive_records(spark, data_dir))
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_top_hashtags(archive_records(spark, data_dir))
+
+
+def approx_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_hashtag_counts(archive_records(spark, data_dir))
+
+
+def approx_retweet_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_quantiles(stored_tweets(spark, data_dir), "retweet_count")
+
+
+# Graphs -----------------------------------------------------------------
+
+def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NW.hashtag_components(archive_records(spark, data_dir))
+
+
+def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NW.mention_components(archive_records(spark, data_dir, extras=("user_mentions",)))
+
+
+def retweet_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NW.retweet_pagerank(archive_records(spark, data_dir, extras=("retweeted_status",)))
+
+
+def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    recs = archive_records(spark, data_dir, extras=("user_mentions", "retweeted_status"))
+    return NW.user_communities(recs)

@@ -383,3 +383,35 @@ ALL_SOURCE_HASHTAG_TOTALS_SQL = ARCHIVE_PARSE_SQL + """
 SELECT hashtag, count(*) AS n FROM (SELECT * FROM stored_tags UNION ALL SELECT * FROM new_tags)
 GROUP BY 1
 """
+
+_RECURSIVE_PARSE_SQL = ARCHIVE_PARSE_SQL.replace("WITH valid AS", "WITH RECURSIVE valid AS", 1)
+
+HASHTAG_COMPONENTS_SQL = _RECURSIVE_PARSE_SQL + """
+, sets AS (
+  SELECT row_number() OVER () AS rid,
+         list_distinct(list_transform(hashtags, lambda t: coalesce(t, 'null'))) AS tags
+  FROM recs WHERE has_user),
+  tag_rows AS (SELECT rid, unnest(tags) AS tag FROM sets),
+  edges AS (SELECT DISTINCT a.tag AS src, b.tag AS dst
+            FROM tag_rows a JOIN tag_rows b ON a.rid = b.rid AND a.tag <> b.tag),
+  vertices AS (SELECT DISTINCT hashtag AS v FROM occ),
+  reach(v, c) AS (
+    SELECT v, v FROM vertices
+    UNION
+    SELECT e.dst, r.c FROM reach r JOIN edges e ON e.src = r.v)
+SELECT v AS hashtag, min(c) AS component FROM reach GROUP BY v
+"""
+
+MENTION_COMPONENTS_SQL = _RECURSIVE_PARSE_SQL + """
+, authored AS (SELECT screen_name, sound FROM recs WHERE has_user AND screen_name IS NOT NULL),
+  ment AS (SELECT a.screen_name AS src, m.x ->> '$.screen_name' AS dst
+           FROM authored a, unnest(json_extract(a.sound, '$.entities.user_mentions[*]')) AS m(x)),
+  edges0 AS (SELECT src, dst FROM ment WHERE dst IS NOT NULL AND src <> dst),
+  edges AS (SELECT src, dst FROM edges0 UNION SELECT dst, src FROM edges0),
+  vertices AS (SELECT screen_name AS v FROM authored UNION SELECT dst FROM ment WHERE dst IS NOT NULL),
+  reach(v, c) AS (
+    SELECT v, v FROM vertices
+    UNION
+    SELECT e.dst, r.c FROM reach r JOIN edges e ON e.src = r.v)
+SELECT v AS screen_name, min(c) AS component FROM reach GROUP BY v
+"""

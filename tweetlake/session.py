@@ -64,3 +64,45 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder, for one run's output."""
     return os.path.join(checkpoint_root(spark), "tweetlake", purpose,
                         uuid.uuid4().hex)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+class RoundStore:
+    """Writes the tables of an iterative job below the shared folder.
+
+    Each round's table is written once as Parquet and read back, which cuts
+    the lineage (a lost executor costs at most one round) without computing
+    the round twice. Metrics passed to :meth:`write` are observed during that
+    same write. Folders a store wrote are removed once a later round
+    replaces them; nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = fresh_dir(spark, purpose)
+        self._rounds = 0
+        self._owned: dict[str, str] = {}
+
+    def write(self, df, name: str, metrics=None):
+        """Write ``df`` as the newest version of ``name``; return (table, metrics)."""
+        from pyspark.sql import Observation
+
+        self._rounds += 1
+        path = f"{self.root}/{name}-{self._rounds:05d}"
+        observed = None
+        if metrics:
+            observed = Observation(f"{name}-{self._rounds}")
+            df = df.observe(observed, *metrics)
+        df.write.mode("errorifexists").parquet(path)
+        table = self.spark.read.parquet(path)
+        previous = self._owned.get(name)
+        self._owned[name] = path
+        if previous is not None:
+            fs, hadoop_path = _hadoop_fs(self.spark, previous)
+            fs.delete(hadoop_path, True)
+        return table, (observed.get if observed is not None else {})
