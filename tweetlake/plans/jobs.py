@@ -135,3 +135,62 @@ JOBS = {
     "top_hashtags_from_table": top_hashtags_from_table_job,
     "normalize_archive": normalize_archive_job,
 }
+
+
+def incremental_ingest(spark: SparkSession, archive: str, out: str,
+                       files_per_run: int = 64, max_runs: int | None = None) -> int:
+    """Ingest an archive file by file into the typed tweet table at ``out``.
+
+    Files are the distinct ``archive`` values, taken in name order. Each run
+    normalises the next ``files_per_run`` unfinished files and commits, as
+    one unit, their tweets (table ``tweets``), rejected lines with reasons
+    (``quarantine``), line counts per file and class (``file_stats``) and
+    the names of the files done (``files``). A stop at any point loses at
+    most the uncommitted run, which the next call redoes from the first
+    unfinished file; committed files are never read again. Returns the
+    number of files ingested by this call.
+    """
+    from tweetlake.streaming.publish import EpochTables
+
+    tables = EpochTables(out)
+    lines = read_archive(spark, archive)
+    names = [r[0] for r in lines.select("archive").distinct().orderBy("archive").collect()]
+    done_table = tables.read(spark, "files", "archive string")
+    done = set() if done_table is None else {r[0] for r in done_table.collect()}
+    pending = [name for name in names if name not in done]
+    committed = tables.committed(spark)
+    epoch = (max(committed) + 1) if committed else 0
+    ingested = runs = 0
+    while pending and (max_runs is None or runs < max_runs):
+        batch, pending = pending[:files_per_run], pending[files_per_run:]
+        chosen = lines.filter(F.col("archive").isin(batch))
+        classified = ingest.classify_lines(parse_archive(chosen)).persist()
+        try:
+            reason = F.col("reason")
+            tables.write(epoch, {
+                "tweets": ingest.tweet_rows(classified),
+                "quarantine": classified.filter(reason.isNotNull())
+                .select("archive", "line_no", "value", "reason"),
+                "file_stats": classified.groupBy("archive").agg(
+                    F.count(F.lit(1)).alias("lines"),
+                    F.count_if(reason.isNull()).alias("tweets"),
+                    F.count_if(reason == "delete").alias("deletes"),
+                    F.count_if(reason == "corrupt").alias("corrupt"),
+                    F.count_if(reason == "incomplete").alias("incomplete")),
+                "files": spark.createDataFrame([(name,) for name in batch], "archive string"),
+            })
+        finally:
+            classified.unpersist()
+        epoch += 1
+        runs += 1
+        ingested += len(batch)
+    return ingested
+
+
+def ingested_tweets(spark: SparkSession, out: str) -> DataFrame:
+    """The typed tweets committed so far by :func:`incremental_ingest`."""
+    from tweetlake.schema import TWEET_TABLE_SCHEMA
+    from tweetlake.streaming.publish import EpochTables
+
+    df = EpochTables(out).read(spark, "tweets", TWEET_TABLE_SCHEMA)
+    return df if df is not None else spark.createDataFrame([], TWEET_TABLE_SCHEMA)

@@ -339,3 +339,15 @@ def retweet_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = archive_records(spark, data_dir, extras=("user_mentions", "retweeted_status"))
     return NW.user_communities(recs)
+
+
+def incremental_ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the archive a quarter of its files per run, stopping after
+    each run and restarting from the ledger, until every file is done."""
+    out = fresh_dir(spark, "incremental_ingest")
+    archive = table_path(data_dir, ARCHIVE)
+    files = archive_lines(spark, data_dir).select("archive").distinct().count()
+    per_run = max(1, -(-files // 4))
+    while jobs.incremental_ingest(spark, archive, out, files_per_run=per_run, max_runs=1):
+        pass
+    return jobs.ingested_tweets(spark, out)
