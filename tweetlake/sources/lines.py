@@ -59,9 +59,30 @@ def read_text_lines(spark: SparkSession, path: str | list[str],
                     "value"))
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a staged table of archive lines ``(archive, line_no, value)``."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path).select(*LINES_SCHEMA.fieldNames())
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over every core when the scan yields fewer partitions.
+
+    Parsing JSON is the heaviest per-line work, and a small archive staged
+    as one Parquet row group is read by one task. When the scan has fewer
+    partitions than the default parallelism, the lines are dealt round-robin
+    to that many partitions first. A large archive already has at least one
+    split per core, and is left alone, so this shuffle only ever moves small
+    inputs.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def read_line_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a staged table of archive lines ``(archive, line_no, value)``.
+
+    With ``spread`` the lines are spread over all cores when the table has
+    too few splits (see :func:`spread_lines`).
+    """
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path).select(*LINES_SCHEMA.fieldNames())
+    return spread_lines(lines) if spread else lines
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "auto",
