@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
+from tweetlake.operators import learn as L
 from tweetlake.operators import networks as NW
 from tweetlake.operators import saved_counts as S
 from tweetlake.operators import sketches as SK
@@ -351,3 +352,40 @@ def incremental_ingest_with_restart(spark: SparkSession, data_dir: str) -> DataF
     while jobs.incremental_ingest(spark, archive, out, files_per_run=per_run, max_runs=1):
         pass
     return jobs.ingested_tweets(spark, out)
+
+
+# Learned models ---------------------------------------------------------
+
+def _tweets_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete archive tweets and stored tweets, as (tweet_id, text, hashtags, lang)."""
+    archived = ingest.normalize_tweets(parsed_archive(spark, data_dir))
+    cols = ["tweet_id", "text", "hashtags", "lang"]
+    return archived.select(*cols).unionByName(stored_tweets(spark, data_dir).select(*cols))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of archive records marked 'und' or without a lang.
+
+    The model learns from every stored and archived tweet whose language is
+    known.
+    """
+    model = L.train_language_model(L.known_language(_tweets_with_text(spark, data_dir)))
+    recs = archive_records(spark, data_dir)
+    unknown = recs.filter(F.col("text").isNotNull()
+                          & (F.col("lang").isNull() | (F.col("lang") == "und")))
+    return L.predict_language(model, unknown.select("archive", "line_no", "id", "lang", "text"),
+                              ["archive", "line_no", "id", "lang"])
+
+
+def hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best hashtags for each untagged tweet, by word-tag lift."""
+    tweets = _tweets_with_text(spark, data_dir)
+    tagged = tweets.filter(F.size(F.filter("hashtags", lambda t: t.isNotNull())) > 0)
+    untagged = (tweets.filter(F.size("hashtags") == 0).select("tweet_id", "text")
+                .dropDuplicates(["tweet_id", "text"]))
+    return L.suggest_hashtags(untagged, L.tag_associations(tagged), "tweet_id", k=3)
+
+
+def hashtag_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LDA topics of tweets by words and hashtags, with each topic's leading tags."""
+    return L.topic_clusters(_tweets_with_text(spark, data_dir))
