@@ -51,11 +51,12 @@ def hashtag_occurrences(recs: DataFrame, *carry: str) -> DataFrame:
     """One row per hashtag occurrence of records with an author.
 
     Columns: ``archive, line_no, id, screen_name, hashtag`` plus any
-    ``carry`` columns. A tag twice in a record gives two rows; a missing,
-    null or empty list gives none. Null screen names and tag texts become
-    the text 'null'.
+    ``carry`` columns (``id`` only when the parse built it). A tag twice in
+    a record gives two rows; a missing, null or empty list gives none. Null
+    screen names and tag texts become the text 'null'.
     """
+    ids = ["id"] if "id" in recs.columns else []
     return (with_user(recs)
-            .select("archive", "line_no", "id", key_text("screen_name").alias("screen_name"),
+            .select("archive", "line_no", *ids, key_text("screen_name").alias("screen_name"),
                     *carry, F.explode("hashtags").alias("hashtag"))
             .withColumn("hashtag", key_text("hashtag")))

@@ -15,6 +15,7 @@ from tweetlake.sources.lines import read_line_table
 from tweetlake.sources.parse import parse_archive
 from tweetlake.sources.tables import read_tweet_table
 from tweetlake.operators.records import records
+from tweetlake.schema import LEAVES
 
 ARCHIVE = "tweet_lines.parquet"
 STORED = "flat_tweets.parquet"
@@ -29,12 +30,15 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(data_dir, ARCHIVE))
 
 
-def parsed_archive(spark: SparkSession, data_dir: str, extras: tuple[str, ...] = ()) -> DataFrame:
-    return parse_archive(archive_lines(spark, data_dir), extras=extras)
+def parsed_archive(spark: SparkSession, data_dir: str, extras: tuple[str, ...] = (),
+                   leaves: tuple[str, ...] = LEAVES) -> DataFrame:
+    return parse_archive(archive_lines(spark, data_dir), extras=extras, leaves=leaves)
 
 
-def archive_records(spark: SparkSession, data_dir: str, extras: tuple[str, ...] = ()) -> DataFrame:
-    return records(parsed_archive(spark, data_dir, extras))
+def archive_records(spark: SparkSession, data_dir: str, extras: tuple[str, ...] = (),
+                    leaves: tuple[str, ...] = LEAVES) -> DataFrame:
+    """Records of the archive; ``leaves`` names the text fields a query reads."""
+    return records(parsed_archive(spark, data_dir, extras, leaves))
 
 
 def stored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

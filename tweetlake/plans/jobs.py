@@ -23,9 +23,11 @@ DEFAULT_USER = "flux_infos_24"
 DEFAULT_TAG = "neloow"
 
 
-def _records(spark: SparkSession, archive: str) -> DataFrame:
-    # Count jobs never read line numbers, so none are derived.
-    return records(parse_archive(read_archive(spark, archive, line_numbers=False)))
+def _records(spark: SparkSession, archive: str, leaves: tuple[str, ...] = ()) -> DataFrame:
+    # Count jobs never read line numbers, so none are derived, and the parser
+    # builds only the text fields a job reads.
+    lines = read_archive(spark, archive, line_numbers=False)
+    return records(parse_archive(lines, leaves=leaves))
 
 
 def country_counts_job(spark: SparkSession, archive: str, out: str) -> None:
@@ -35,7 +37,7 @@ def country_counts_job(spark: SparkSession, archive: str, out: str) -> None:
 
 def language_counts_job(spark: SparkSession, archive: str, out: str) -> None:
     """Records per language, written as a sorted count file."""
-    write_counts(C.language_counts(_records(spark, archive)), out, "lang")
+    write_counts(C.language_counts(_records(spark, archive, leaves=("lang",))), out, "lang")
 
 
 def user_tweet_count_job(spark: SparkSession, archive: str, out: str,

@@ -158,73 +158,73 @@ def count_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # Counts over the whole archive ------------------------------------------
 
 def country_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.country_language_counts(archive_records(spark, data_dir))
+    return C.country_language_counts(archive_records(spark, data_dir, leaves=("lang",)))
 
 
 def daily_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.daily_hashtag_counts(archive_records(spark, data_dir))
+    return C.daily_hashtag_counts(archive_records(spark, data_dir, leaves=("created_at",)))
 
 
 def hourly_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hourly_language_counts(archive_records(spark, data_dir))
+    return C.hourly_language_counts(archive_records(spark, data_dir, leaves=("created_at", "lang")))
 
 
 def daily_tweet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.daily_tweet_counts(archive_records(spark, data_dir))
+    return C.daily_tweet_counts(archive_records(spark, data_dir, leaves=("created_at",)))
 
 
 def hashtag_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hashtag_counts_by_country(archive_records(spark, data_dir))
+    return C.hashtag_counts_by_country(archive_records(spark, data_dir, leaves=()))
 
 
 def hashtag_counts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hashtag_counts_by_language(archive_records(spark, data_dir))
+    return C.hashtag_counts_by_language(archive_records(spark, data_dir, leaves=("lang",)))
 
 
 def user_tweet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.user_tweet_counts(archive_records(spark, data_dir))
+    return C.user_tweet_counts(archive_records(spark, data_dir, leaves=()))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_k(C.user_tweet_counts(archive_records(spark, data_dir)), "screen_name", K)
+    return top_k(C.user_tweet_counts(archive_records(spark, data_dir, leaves=())), "screen_name", K)
 
 
 def user_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.user_hashtag_counts(archive_records(spark, data_dir))
+    return C.user_hashtag_counts(archive_records(spark, data_dir, leaves=()))
 
 
 def hashtag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hashtag_user_counts(archive_records(spark, data_dir))
+    return C.hashtag_user_counts(archive_records(spark, data_dir, leaves=()))
 
 
 def top_hashtags_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = C.hashtag_counts_by_country(archive_records(spark, data_dir))
+    counts = C.hashtag_counts_by_country(archive_records(spark, data_dir, leaves=()))
     return top_k_per_group(counts, "country", "hashtag", 3)
 
 
 def top_hashtags_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = C.daily_hashtag_counts(archive_records(spark, data_dir))
+    counts = C.daily_hashtag_counts(archive_records(spark, data_dir, leaves=("created_at",)))
     return top_k_per_group(counts, "day", "hashtag", 5)
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hashtag_pairs(archive_records(spark, data_dir))
+    return C.hashtag_pairs(archive_records(spark, data_dir, leaves=()))
 
 
 def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hashtag_first_seen(archive_records(spark, data_dir))
+    return C.hashtag_first_seen(archive_records(spark, data_dir, leaves=("created_at",)))
 
 
 def hashtag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hashtag_case_variants(archive_records(spark, data_dir))
+    return C.hashtag_case_variants(archive_records(spark, data_dir, leaves=()))
 
 
 def arrival_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.arrival_delay_counts(archive_records(spark, data_dir))
+    return C.arrival_delay_counts(archive_records(spark, data_dir, leaves=("created_at",)))
 
 
 def user_hashtag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.user_hashtag_profile(archive_records(spark, data_dir), USER)
+    return C.user_hashtag_profile(archive_records(spark, data_dir, leaves=()), USER)
 
 
 # Saved count files -------------------------------------------------------

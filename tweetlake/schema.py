@@ -34,15 +34,25 @@ EXTRA_TOP_LEVEL = ("delete", "retweeted_status")
 EXTRA_ENTITIES = ("user_mentions",)
 
 
-def raw_schema(extras: tuple[str, ...] = ()) -> T.StructType:
-    """The parse schema, with the named optional fields added as raw text."""
+LEAVES = ("id", "created_at", "text", "retweet_count", "lang")
+
+
+def raw_schema(extras: tuple[str, ...] = (), leaves: tuple[str, ...] = LEAVES) -> T.StructType:
+    """The parse schema, with the named optional fields added as raw text.
+
+    ``leaves`` names the top-level text fields to build; the others are
+    skipped by the parser. ``user``, ``place`` and ``entities`` are always
+    parsed, because their JSON kind decides whether a line is corrupt.
+    """
     unknown = set(extras) - set(EXTRA_TOP_LEVEL) - set(EXTRA_ENTITIES)
     if unknown:
         raise ValueError(f"unknown optional fields: {sorted(unknown)}")
+    if set(leaves) - set(LEAVES):
+        raise ValueError(f"unknown leaves: {sorted(set(leaves) - set(LEAVES))}")
     entity_fields = [T.StructField("hashtags", HASHTAGS_TYPE)]
     entity_fields += [T.StructField(name, T.StringType())
                       for name in EXTRA_ENTITIES if name in extras]
-    fields = list(CORE_FIELDS)
+    fields = [f for f in CORE_FIELDS if f.name not in LEAVES or f.name in leaves]
     fields.append(T.StructField("entities", T.StructType(entity_fields)))
     fields += [T.StructField(name, T.StringType())
                for name in EXTRA_TOP_LEVEL if name in extras]

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetlake.schema import CORRUPT_COLUMN, EXTRA_ENTITIES, raw_schema
+from tweetlake.schema import CORRUPT_COLUMN, EXTRA_ENTITIES, LEAVES, raw_schema
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
@@ -37,7 +37,7 @@ def _has_top_level_key(value: Column, key: str) -> Column:
 
 
 def parse_archive(lines: DataFrame, strict: bool = False,
-                  extras: tuple[str, ...] = ()) -> DataFrame:
+                  extras: tuple[str, ...] = (), leaves: tuple[str, ...] = LEAVES) -> DataFrame:
     """Parse ``(archive, line_no, value)`` lines into flagged records.
 
     Output columns: ``archive, line_no, value, is_corrupt, is_delete,
@@ -49,9 +49,15 @@ def parse_archive(lines: DataFrame, strict: bool = False,
     is null or missing). All fields of a corrupt line are NULL and its
     flags other than ``is_corrupt`` are false.
 
+    ``leaves`` limits the top-level text fields the parser builds (``id``,
+    ``created_at``, ``text``, ``retweet_count``, ``lang``); a job that reads
+    none of them skips copying them, long tweet texts included. Without
+    ``lang``, ``has_lang`` needs a second look at each line, so keep it
+    whenever ``has_lang`` is read.
+
     With ``strict=True`` the job fails on the first corrupt line it meets.
     """
-    schema = raw_schema(extras)
+    schema = raw_schema(extras, leaves)
     value = F.col("value")
     keep = [c for c in lines.columns]
     parsed = lines.select(*keep, F.inline(F.array(F.from_json(value, schema, JSON_OPTIONS))))
@@ -62,18 +68,15 @@ def parse_archive(lines: DataFrame, strict: bool = False,
     def field(col: Column) -> Column:
         return F.when(sound, col)
 
+    lang_given = F.col("lang").isNotNull() if "lang" in leaves else F.lit(False)
     columns = [
         *keep,
         F.col("is_corrupt"),
         (sound & _has_top_level_key(value, "delete")).alias("is_delete"),
-        (sound & (F.col("lang").isNotNull() | _has_top_level_key(value, "lang"))).alias("has_lang"),
+        (sound & (lang_given | _has_top_level_key(value, "lang"))).alias("has_lang"),
         (sound & F.col("user").isNotNull()).alias("has_user"),
         (sound & F.col("place").isNotNull()).alias("has_place"),
-        field(F.col("id")).alias("id"),
-        field(F.col("created_at")).alias("created_at"),
-        field(F.col("text")).alias("text"),
-        field(F.col("retweet_count")).alias("retweet_count"),
-        field(F.col("lang")).alias("lang"),
+        *[field(F.col(name)).alias(name) for name in LEAVES if name in leaves],
         field(F.col("user.id")).alias("user_id"),
         field(F.col("user.screen_name")).alias("screen_name"),
         field(F.col("place.country")).alias("country"),
