@@ -28,10 +28,13 @@ def plain_text(text: Column) -> Column:
 
 
 def char_trigrams(text: Column) -> Column:
-    """Character trigrams of `` text ``, padded with spaces at both ends."""
+    """Overlapping character trigrams of the plain text, padded with spaces.
+
+    One regular-expression pass: a lookahead captures the three characters
+    at every position, so long texts cost time linear in their length.
+    """
     padded = F.concat(F.lit("  "), plain_text(text), F.lit("  "))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1))),
-                       lambda i: F.substring(padded, i, 3))
+    return F.regexp_extract_all(padded, F.lit("(?s)(?=(.{3}))"), F.lit(1))
 
 
 def words(text: Column) -> Column:
@@ -49,7 +52,10 @@ def train_language_model(labelled: DataFrame, num_features: int = 1 << 16,
     Features are hashed character trigrams of the plain text; the classifier
     is multinomial Naive Bayes, trained by one sum per (language, feature).
     """
-    data = labelled.select(char_trigrams(F.col("text")).alias("grams"), "lang")
+    # Written once, so the label index and every Naive Bayes pass read the
+    # features instead of parsing the sources again.
+    data, _ = RoundStore(labelled.sparkSession, "language_model").write(
+        labelled.select(char_trigrams(F.col("text")).alias("grams"), "lang"), "training")
     indexer = StringIndexer(inputCol="lang", outputCol="label").fit(data)
     model = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features),
