@@ -55,3 +55,37 @@ def test_tweet_table_versions(spark, scratch):
     write_new_version(second, table)
     assert list_versions(spark, table) == [1, 2]
     assert [r.tweet_id for r in read_current(spark, table).collect()] == [2]
+
+
+def test_tweet_table_round_trips_in_both_formats(spark, scratch):
+    import datetime as dt
+
+    from tweetlake.schema import TWEET_TABLE_SCHEMA
+    from tweetlake.sources.tables import read_tweets, write_tweets
+
+    rows = [(1234303413426372609, dt.datetime(2020, 3, 2, 2, 24), "a\ttab\nline", 3000000000, 7,
+             ["spark", None, "spark"], None, ""),
+            (2, None, "", 1, 0, [], "en", "France")]
+    df = spark.createDataFrame(rows, TWEET_TABLE_SCHEMA)
+    for fmt in ("parquet", "json"):
+        path = f"{scratch}/tweets-{fmt}"
+        write_tweets(df, path, fmt)
+        back = read_tweets(spark, path, fmt)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+        with pytest.raises(Exception):
+            write_tweets(df, path, fmt)
+
+
+def test_projections(spark):
+    from tests.fixtures import CLEAN, lines_df
+    from tweetlake.operators.ranking import sort_by_key
+    from tweetlake.operators.records import hashtag_lists, records, tweet_fields
+    from tweetlake.sources.parse import parse_archive
+
+    recs = records(parse_archive(lines_df(spark, CLEAN)))
+    fields = tweet_fields(recs)
+    assert fields.columns == ["id", "screen_name", "lang", "country"]
+    assert fields.count() == 7
+    assert hashtag_lists(recs).count() == 5
+    keys = [r.screen_name for r in sort_by_key(fields.filter("screen_name is not null"), "screen_name").collect()]
+    assert keys == sorted(keys, key=lambda s: s.encode())

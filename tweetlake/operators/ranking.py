@@ -17,6 +17,11 @@ def _check_k(k: int) -> None:
         raise ValueError("k must not be negative")
 
 
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Order rows by ``key``'s UTF-8 bytes (a global, range-partitioned sort)."""
+    return df.orderBy(F.col(key).asc())
+
+
 def top_k(counts: DataFrame, key: str, k: int = 10, value: str = "n") -> DataFrame:
     """The ``k`` rows with the highest ``value``, ties by ``key`` ascending.
 

@@ -47,6 +47,22 @@ def by_hashtag(recs: DataFrame, tag: str) -> DataFrame:
     return recs.filter(F.array_contains(F.col("hashtags"), F.lit(tag)))
 
 
+def tweet_fields(recs: DataFrame) -> DataFrame:
+    """Project records to text columns ``(id, screen_name, lang, country)``."""
+    ids = [F.col("id")] if "id" in recs.columns else [F.lit(None).cast("string").alias("id")]
+    langs = [F.col("lang")] if "lang" in recs.columns else [F.lit(None).cast("string").alias("lang")]
+    return recs.select(*ids, "screen_name", *langs, "country")
+
+
+def hashtag_lists(recs: DataFrame) -> DataFrame:
+    """Records with ``hashtags``: their tag texts in order, repeats kept.
+
+    The parse already holds this list (NULL when the record has none); this
+    keeps only records whose list has at least one tag.
+    """
+    return recs.filter(F.size(F.coalesce("hashtags", F.array())) > 0)
+
+
 def hashtag_occurrences(recs: DataFrame, *carry: str) -> DataFrame:
     """One row per hashtag occurrence of records with an author.
 

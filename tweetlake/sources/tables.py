@@ -23,6 +23,22 @@ def read_tweet_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TWEET_TABLE_SCHEMA).parquet(path).select(*TWEET_COLUMNS)
 
 
+def write_tweets(tweets: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Save typed tweets as Parquet (default) or JSON lines; refuses an existing path."""
+    if fmt not in ("parquet", "json"):
+        raise ValueError(f"unknown format: {fmt}")
+    tweets.select(*TWEET_COLUMNS).write.mode("errorifexists").format(fmt).save(path)
+
+
+def read_tweets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read typed tweets saved by :func:`write_tweets`."""
+    if fmt == "json":
+        return (spark.read.schema(TWEET_TABLE_SCHEMA)
+                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").json(path)
+                .select(*TWEET_COLUMNS))
+    return read_tweet_table(spark, path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
