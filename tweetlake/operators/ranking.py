@@ -33,17 +33,24 @@ def top_k(counts: DataFrame, key: str, k: int = 10, value: str = "n") -> DataFra
 
 
 def top_k_per_group(counts: DataFrame, group: str, key: str, k: int,
-                    value: str = "n") -> DataFrame:
+                    value: str = "n", buckets: int = 64) -> DataFrame:
     """For each ``group``, its ``k`` best rows with ``rank`` 1..k.
 
-    Ties on ``value`` are broken by ``key`` ascending. The window sorts
-    within each group's partition; a group's rows are its distinct keys with
-    their counts, already aggregated, so even the largest group is one row
-    per key.
+    Ties on ``value`` are broken by ``key`` ascending. Ranked in two steps
+    so that no task sorts a whole group: first the best ``k`` rows within
+    each (group, hash bucket of the key), then the best ``k`` of those at
+    most ``k * buckets`` candidates per group. A group's top ``k`` always
+    lies among its buckets' top ``k``, so the result is exact.
     """
     _check_k(k)
-    order = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(key).asc())
-    return (counts.withColumn("rank", F.row_number().over(order))
+    order = [F.col(value).desc(), F.col(key).asc()]
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    candidates = (counts.withColumn("_bucket", bucket)
+                  .withColumn("_local", F.row_number().over(local))
+                  .filter(F.col("_local") <= k))
+    final = Window.partitionBy(group).orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(final))
             .filter(F.col("rank") <= k)
             .select(group, F.col("rank").cast("int").alias("rank"), key, value))
 
