@@ -5,6 +5,8 @@ from tweetlake.functions.columns import (
     key_text,
     strict_bigint,
     tweet_time,
+    utc_day,
+    utc_hour,
 )
 
-__all__ = ["archive_hour", "key_text", "strict_bigint", "tweet_time"]
+__all__ = ["archive_hour", "key_text", "strict_bigint", "tweet_time", "utc_day", "utc_hour"]

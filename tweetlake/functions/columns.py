@@ -45,7 +45,20 @@ def tweet_time(column: Column | str) -> Column:
 
 
 def archive_hour(column: Column | str) -> Column:
-    """Arrival hour from an archive name '<collector>/<yyyy-MM-ddTHH>.jsonl'."""
+    """Arrival hour (UTC) from an archive name '<collector>/<yyyy-MM-ddTHH>.jsonl'."""
     col = F.col(column) if isinstance(column, str) else column
     stamp = F.regexp_extract(col, r"([^/]*)\.jsonl$", 1)
-    return F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH"))
+    return F.when(stamp.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}$"),
+                  F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyy-MM-dd'T'HHX")))
+
+
+def utc_day(column: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(column) if isinstance(column, str) else column
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
+def utc_hour(column: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    col = F.col(column) if isinstance(column, str) else column
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col) / 3600) * 3600)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetlake.functions.columns import archive_hour, key_text, tweet_time
+from tweetlake.functions.columns import archive_hour, key_text, tweet_time, utc_day, utc_hour
 from tweetlake.operators.records import (
     by_hashtag,
     by_user,
@@ -129,12 +129,12 @@ def _dated(recs: DataFrame) -> DataFrame:
 def daily_hashtag_counts(recs: DataFrame) -> DataFrame:
     """Hashtag occurrences per UTC day of creation: ``(day, hashtag, n)``."""
     occ = hashtag_occurrences(_dated(recs), "created")
-    return _count(occ.select(F.to_date("created").alias("day"), "hashtag"), "day", "hashtag")
+    return _count(occ.select(utc_day("created").alias("day"), "hashtag"), "day", "hashtag")
 
 
 def hourly_language_counts(recs: DataFrame) -> DataFrame:
     """Records per UTC hour of creation and language: ``(hour, lang, n)``."""
-    rows = with_lang(_dated(recs)).select(F.date_trunc("hour", "created").alias("hour"),
+    rows = with_lang(_dated(recs)).select(utc_hour("created").alias("hour"),
                                           key_text("lang").alias("lang"))
     return _count(rows, "hour", "lang")
 
@@ -146,7 +146,7 @@ def daily_tweet_counts(recs: DataFrame) -> DataFrame:
     holds a day's set of names.
     """
     per_author = (with_user(_dated(recs))
-                  .groupBy(F.to_date("created").alias("day"), "screen_name")
+                  .groupBy(utc_day("created").alias("day"), "screen_name")
                   .agg(F.count(F.lit(1)).alias("n")))
     return (per_author.groupBy("day")
             .agg(F.sum("n").alias("tweets"), F.count("screen_name").alias("authors")))
@@ -195,7 +195,7 @@ def arrival_delay_counts(recs: DataFrame) -> DataFrame:
     kept.
     """
     arrived = archive_hour("archive")
-    created = F.date_trunc("hour", tweet_time("created_at"))
+    created = utc_hour(tweet_time("created_at"))
     delay = F.floor((F.unix_seconds(arrived) - F.unix_seconds(created)) / 3600).cast("bigint")
     rows = recs.select(delay.alias("delay_hours")).filter(F.col("delay_hours").isNotNull())
     return _count(rows, "delay_hours")
