@@ -71,3 +71,17 @@ def test_country_language_pairs_stay_under_country_totals(recs):
     countries = {r.country: r.n for r in C.country_counts(recs).collect()}
     for row in C.country_language_counts(recs).groupBy("country").agg(F.sum("n").alias("n")).collect():
         assert row.n <= countries[row.country]
+
+
+def test_merge_into_table_is_idempotent(spark, scratch):
+    from tweetlake.plans import jobs
+    from tweetlake.sources.tables import list_versions, read_tweet_table
+
+    archive = f"{data(DATASET)}/tweet_lines.parquet"
+    table = f"{scratch}/tweets"
+    first = jobs.merge_archive_into_table(spark, archive, table, base=f"{data(DATASET)}/flat_tweets.parquet")
+    second = jobs.merge_archive_into_table(spark, archive, table)
+    assert list_versions(spark, table) == [1, 2]
+    rows1, rows2 = spark_rows(read_tweet_table(spark, first)), spark_rows(read_tweet_table(spark, second))
+    assert rows1 == rows2
+    assert max(rows1.values()) == 1

@@ -3,7 +3,9 @@
 Jobs: country_counts, language_counts, user_tweet_count <screen_name>,
 user_hashtag_counts <screen_name>, hashtag_counts, hashtag_frequency <tag>,
 hashtag_users <tag>, top_hashtags [k], top_hashtags_from_table [k],
-normalize_archive. The exit code is 0 only on success.
+normalize_archive, merge_archive [base table] (the output is a versioned
+tweet table; the base seeds its first version). The exit code is 0 only on
+success.
 """
 
 from __future__ import annotations

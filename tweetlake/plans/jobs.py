@@ -196,3 +196,27 @@ def ingested_tweets(spark: SparkSession, out: str) -> DataFrame:
 
     df = EpochTables(out).read(spark, "tweets", TWEET_TABLE_SCHEMA)
     return df if df is not None else spark.createDataFrame([], TWEET_TABLE_SCHEMA)
+
+
+def merge_archive_into_table(spark: SparkSession, archive: str, table: str,
+                             base: str | None = None) -> str:
+    """Merge the archive's complete tweets into the versioned tweet table.
+
+    The table's current version (or, for a table with no version yet, the
+    typed tweets at ``base``) is merged with the archive's complete records,
+    one current row per tweet id (see ``operators.tables.upsert_tweets``),
+    and written as the table's next version, whose path is returned. Merging
+    the same archive again yields the same rows.
+    """
+    from tweetlake.operators.tables import upsert_tweets
+    from tweetlake.sources.tables import current_version_path, write_new_version
+
+    current = current_version_path(spark, table)
+    if current is None and base is None:
+        raise FileNotFoundError(f"{table} has no version and no base table was given")
+    stored = read_tweet_table(spark, current or base)
+    incoming = ingest.normalize_tweets(parse_archive(read_archive(spark, archive)))
+    return write_new_version(upsert_tweets(stored, incoming), table)
+
+
+JOBS["merge_archive"] = merge_archive_into_table

@@ -271,11 +271,15 @@ def stored_tweets_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_flat_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table with the archive's complete tweets merged in."""
-    merged = TB.upsert_tweets(stored_tweets(spark, data_dir),
-                              ingest.normalize_tweets(parsed_archive(spark, data_dir)))
+    """The stored table with the archive's complete tweets merged in.
+
+    The merge writes the next version of a versioned tweet table whose
+    first version is the stored table.
+    """
     table = fresh_dir(spark, "upsert_flat_archive")
-    return read_tweet_table(spark, write_new_version(merged, table))
+    path = jobs.merge_archive_into_table(spark, table_path(data_dir, ARCHIVE), table,
+                                         base=table_path(data_dir, STORED))
+    return read_tweet_table(spark, path)
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
