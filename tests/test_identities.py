@@ -85,3 +85,18 @@ def test_merge_into_table_is_idempotent(spark, scratch):
     rows1, rows2 = spark_rows(read_tweet_table(spark, first)), spark_rows(read_tweet_table(spark, second))
     assert rows1 == rows2
     assert max(rows1.values()) == 1
+
+
+def test_normalize_job_outputs_cover_every_line(spark, scratch):
+    from tweetlake.plans import jobs
+    from tweetlake.sources.tables import read_tweet_table
+
+    archive = f"{data(DATASET)}/tweet_lines.parquet"
+    out = f"{scratch}/normalized"
+    stats = jobs.normalize_archive_job(spark, archive, out)
+    parsed = parsed_archive(spark, data(DATASET))
+    assert stats == ingest.ingest_stats(parsed).first().asDict()
+    assert jobs.normalized_stats(spark, out).first().asDict() == stats
+    tweets = read_tweet_table(spark, jobs.normalized_tweets_path(out))
+    assert spark_rows(tweets) == spark_rows(ingest.normalize_tweets(parsed))
+    assert spark_rows(jobs.normalized_rejects(spark, out)) == spark_rows(ingest.rejected_lines(parsed))

@@ -97,3 +97,20 @@ def test_incremental_ingest_restarts(spark, scratch):
     lines = archive_lines(spark, data(DATASET))
     want = ingest.normalize_tweets(parse_archive(lines))
     assert spark_rows(jobs.ingested_tweets(spark, out)) == spark_rows(want)
+
+
+def test_text_files_stream_like_the_batch_job(spark, scratch):
+    from tests.fixtures import DIRTY, lines_df
+
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    import os
+
+    os.makedirs(landing)
+    for i, chunk in enumerate([DIRTY[:5], DIRTY[5:10], DIRTY[10:]]):
+        with open(f"{landing}/c000-{i}.jsonl", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(chunk) + "\n")
+    query = J.start_running_counts(archive_stream(spark, landing, fmt="text", max_files_per_trigger=1),
+                                   "language", out, ck, available_now=True)
+    query.awaitTermination()
+    want = C.language_counts(records(parse_archive(lines_df(spark, DIRTY))))
+    assert spark_rows(J.latest_table(spark, out, "totals")) == spark_rows(want)

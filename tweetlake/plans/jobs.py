@@ -121,8 +121,17 @@ def normalized_tweets_path(out: str) -> str:
     return f"{out}/lines/class=tweet"
 
 
-def rejected_lines_path(out: str) -> str:
-    return f"{out}/lines"
+def normalized_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected lines written by :func:`normalize_archive_job`, with reasons."""
+    lines = spark.read.parquet(f"{out}/lines")
+    return (lines.filter(F.col("class") != "tweet")
+            .select("archive", "line_no", "value", "reason"))
+
+
+def normalized_stats(spark: SparkSession, out: str) -> DataFrame:
+    """The line counts per class saved by :func:`normalize_archive_job`."""
+    return spark.read.schema(
+        "lines long, tweets long, deletes long, corrupt long, incomplete long").json(f"{out}/stats")
 
 
 JOBS = {

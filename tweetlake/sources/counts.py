@@ -30,12 +30,6 @@ def split_count_line(value: Column) -> tuple[Column, Column]:
     return key, count
 
 
-def count_lines(counts: DataFrame, key: str, value: str = "n") -> DataFrame:
-    """Render a count table as ``key<TAB>count`` text lines (column ``value``)."""
-    return counts.select(F.concat(key_text(key), F.lit(_TAB),
-                                  F.col(value).cast("string")).alias("value"), F.col(key))
-
-
 def write_counts(counts: DataFrame, path: str, key: str, value: str = "n",
                  single_file: bool = True, order: list[Column] | None = None) -> None:
     """Write ``key<TAB>count`` lines, sorted, with no header or quoting.
