@@ -1,4 +1,4 @@
-"""The reference questions on hand-written lines, with rows worked out by hand."""
+"""The archive questions on hand-written lines, with rows worked out by hand."""
 
 import pytest
 from pyspark.sql import functions as F
