@@ -238,7 +238,10 @@ def merge_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_count_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.saved_count_rejects(saved_count_lines(spark, data_dir))
+    """Unreadable saved count lines, kept as a quarantine table and read back."""
+    out = fresh_dir(spark, "saved_count_quarantine")
+    S.saved_count_rejects(saved_count_lines(spark, data_dir)).write.mode("errorifexists").parquet(out)
+    return spark.read.schema("run string, line_no bigint, value string, reason string").parquet(out)
 
 
 def refresh_hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:

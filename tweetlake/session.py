@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "executor can reach (for example on HDFS or an object store)")
     root = tempfile.mkdtemp(prefix="tweetlake-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
