@@ -100,3 +100,18 @@ def test_normalize_job_outputs_cover_every_line(spark, scratch):
     tweets = read_tweet_table(spark, jobs.normalized_tweets_path(out))
     assert spark_rows(tweets) == spark_rows(ingest.normalize_tweets(parsed))
     assert spark_rows(jobs.normalized_rejects(spark, out)) == spark_rows(ingest.rejected_lines(parsed))
+
+
+def test_null_tag_parameter_matches_its_total(spark):
+    from tests.fixtures import lines_df
+    from tweetlake.operators.records import records
+    from tweetlake.sources.parse import parse_archive
+
+    # Made-up records: a null tag element and a null tag text.
+    lines = ['{"user":{"screen_name":"a"},"entities":{"hashtags":[null,{"text":null},{"text":"x"}]}}',
+             '{"user":{"screen_name":"b"},"entities":{"hashtags":[{"text":"null"}]}}']
+    recs = records(parse_archive(lines_df(spark, lines)))
+    totals = {r.hashtag: r.n for r in C.hashtag_counts(recs).collect()}
+    assert totals == {"null": 3, "x": 1}
+    assert [r.n for r in C.hashtag_frequency(recs, "null").collect()] == [3]
+    assert sorted(r.screen_name for r in C.hashtag_users(recs, "null").collect()) == ["a", "b"]

@@ -41,10 +41,13 @@ def by_user(recs: DataFrame, screen_name: str) -> DataFrame:
 def by_hashtag(recs: DataFrame, tag: str) -> DataFrame:
     """Records whose top-level hashtags include ``tag`` exactly.
 
-    Applied before any explode: Catalyst does not push a filter on exploded
-    tags below the generator, so this keeps the explode to matching records.
+    A null tag text is the tag 'null', as in the counts. Applied before any
+    explode: Catalyst does not push a filter on exploded tags below the
+    generator, so this keeps the explode to matching records.
     """
-    return recs.filter(F.array_contains(F.col("hashtags"), F.lit(tag)))
+    wanted = F.lit(tag)
+    return recs.filter(F.coalesce(
+        F.exists("hashtags", lambda t: F.coalesce(t, F.lit("null")) == wanted), F.lit(False)))
 
 
 def tweet_fields(recs: DataFrame) -> DataFrame:
