@@ -114,3 +114,32 @@ def test_text_files_stream_like_the_batch_job(spark, scratch):
     query.awaitTermination()
     want = C.language_counts(records(parse_archive(lines_df(spark, DIRTY))))
     assert spark_rows(J.latest_table(spark, out, "totals")) == spark_rows(want)
+
+
+def _tweet(tag, created):
+    # A made-up tweet line with one tag.
+    return ('{"id":1,"created_at":"%s","text":"t","retweet_count":0,"lang":"en",'
+            '"user":{"id":1,"screen_name":"u"},"entities":{"hashtags":[{"text":"%s"}]}}' % (created, tag))
+
+
+def test_hourly_counts_drop_rows_later_than_the_allowance(spark, scratch):
+    from tests.fixtures import lines_df
+
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    first = [_tweet("a", "Mon Mar 02 10:15:00 +0000 2020"), _tweet("a", "Mon Mar 02 11:30:00 +0000 2020"),
+             _tweet("b", "Mon Mar 02 14:05:00 +0000 2020")]
+    # Arrives after the watermark (14:05 - 2h) passed 11:00: the 10:00 row is
+    # dropped, the 12:00 row is still counted.
+    second = [_tweet("a", "Mon Mar 02 10:45:00 +0000 2020"), _tweet("c", "Mon Mar 02 12:10:00 +0000 2020"),
+              _tweet("d", "Mon Mar 02 18:00:00 +0000 2020")]
+    for i, batch in enumerate([first, second]):
+        lines_df(spark, batch, archive=f"c000/2020-03-02T{14 + i}.jsonl").coalesce(1) \
+            .write.parquet(f"{landing}/batch-{i}")
+        query = J.start_hourly_hashtag_counts(archive_stream(spark, f"{landing}/*"), out, ck,
+                                              lateness="2 hours", available_now=True)
+        query.awaitTermination()
+    got = {(r.hour.hour, r.hashtag): r.n for r in spark.read.parquet(out).collect()}
+    assert got[(10, "a")] == 1
+    assert got[(11, "a")] == 1
+    assert got[(12, "c")] == 1
+    assert (14, "b") in got and (18, "d") not in got
