@@ -76,3 +76,12 @@ def test_label_propagation_splits_two_cliques(spark):
     assert len({labels[v] for v in right}) == 1
     assert labels["a"] != labels["p"]
     assert labels["solo"] == "solo"
+
+
+def test_label_propagation_settles_on_a_star(spark):
+    leaves = [f"leaf{i}" for i in range(6)]
+    edges = [("hub", leaf, 1.0) for leaf in leaves]
+    labels = {r.vertex: r.label for r in label_propagation(
+        spark.createDataFrame([(v,) for v in ["hub"] + leaves], "vertex string"),
+        spark.createDataFrame(edges, "src string, dst string, w double"), max_rounds=10).collect()}
+    assert len(set(labels.values())) == 1

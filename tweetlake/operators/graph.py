@@ -140,13 +140,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return values.select("vertex", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 20) -> DataFrame:
+def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 20,
+                      self_weight: float = 1.0) -> DataFrame:
     """``(vertex, label)``: communities by weighted label propagation.
 
     ``edges`` has ``src``, ``dst`` and ``w`` and is read as undirected.
     Each round every vertex takes the label with the greatest total edge
-    weight among its neighbours, ties broken by the least label; a vertex
-    without neighbours keeps its own. Stops when no label changes or after
+    weight among its neighbours and itself (its own label weighs
+    ``self_weight``), ties broken by the least label; a vertex without
+    neighbours keeps its own. Stops when no label changes or after
     ``max_rounds`` rounds.
     """
     store = RoundStore(edges.sparkSession, "communities")
@@ -159,7 +161,14 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 2
         vertices.select("vertex").distinct().select("vertex", F.col("vertex").alias("label")),
         "labels")
     for _ in range(max_rounds):
-        votes = (both.join(labels.select(F.col("vertex").alias("v"), "label"), "v")
+        neighbour_votes = both.join(labels.select(F.col("vertex").alias("v"), "label"), "v") \
+            .select("u", "label", "w")
+        # Each vertex also votes for its own label with weight ``self_weight``,
+        # which stops two sides of a bipartite graph from swapping labels
+        # every round.
+        own_votes = labels.select(F.col("vertex").alias("u"), "label",
+                                  F.lit(float(self_weight)).alias("w"))
+        votes = (neighbour_votes.unionByName(own_votes)
                  .groupBy("u", "label").agg(F.sum("w").alias("score")))
         best = votes.groupBy("u").agg(
             F.min_by("label", F.struct(-F.col("score"), F.col("label"))).alias("new"))
