@@ -11,6 +11,7 @@ file sink (exactly once through its own log).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -213,6 +214,14 @@ def start_trending_hashtags(lines: DataFrame, out: str, checkpoint: str,
         closed = batch.persist()
         try:
             history = tables.read(spark, "hourly")
+            earliest = closed.agg(F.min("hour")).first()[0]
+            if earliest is None:
+                return
+            if history is not None:
+                # Only the hours a newly closed hour looks back at; the
+                # filter reaches the Parquet scan as a min/max statistic test.
+                since = earliest - dt.timedelta(hours=history_hours)
+                history = history.filter(F.col("hour") >= F.lit(since))
             scores = score_trends(closed, history, history_hours, factor, min_count)
             tables.write(epoch, {"hourly": closed, "scores": scores})
         finally:
