@@ -1,7 +1,6 @@
 """The archive questions on hand-written lines, with rows worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.fixtures import CLEAN, DIRTY, lines_df
 from tweetlake.operators import counts as C
