@@ -113,23 +113,27 @@ def duplicate_tweet_ids(parsed: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
-def first_complete_records(parsed: DataFrame) -> DataFrame:
+def first_complete_records(parsed: DataFrame, columns: tuple[str, ...] = tuple(TWEET_COLUMNS)
+                           ) -> DataFrame:
     """For each tweet id among complete records, the one with the least
     (archive, line_no); archive compares by bytes.
 
-    ``min_by`` is a partial-aggregatable function, so a tweet re-sent many
-    times never gathers its copies in one place.
+    Returns ``tweet_id`` and ``columns`` of that record; name only the
+    columns needed, since they travel through the shuffle. ``min_by`` is a
+    partial-aggregatable function, so a tweet re-sent many times never
+    gathers its copies in one place.
     """
+    wanted = ["tweet_id"] + [c for c in columns if c != "tweet_id"]
     tweets = normalize_tweets(parsed, keep=("archive", "line_no"))
     first = (tweets.groupBy("tweet_id")
-             .agg(F.min_by(F.struct(*[F.col(c) for c in TWEET_COLUMNS]),
+             .agg(F.min_by(F.struct(*[F.col(c) for c in wanted]),
                            F.struct("archive", "line_no")).alias("row")))
     return first.select("row.*")
 
 
 def distinct_tweet_hashtag_counts(parsed: DataFrame) -> DataFrame:
     """Hashtag occurrences with each tweet id counted once (its first record)."""
-    first = first_complete_records(parsed)
+    first = first_complete_records(parsed, ("hashtags",))
     tags = first.select(F.explode("hashtags").alias("hashtag"))
     return (tags.select(F.coalesce("hashtag", F.lit("null")).alias("hashtag"))
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))

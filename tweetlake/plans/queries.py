@@ -296,7 +296,7 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_totals_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time hashtag totals of the stored table and the new archive."""
-    first = ingest.first_complete_records(parsed_archive(spark, data_dir))
+    first = ingest.first_complete_records(parsed_archive(spark, data_dir), ("hashtags",))
     return TB.hashtag_totals_all_sources(stored_tweets(spark, data_dir), first)
 
 
