@@ -4,8 +4,9 @@ Jobs: country_counts, language_counts, user_tweet_count <screen_name>,
 user_hashtag_counts <screen_name>, hashtag_counts, hashtag_frequency <tag>,
 hashtag_users <tag>, top_hashtags [k], top_hashtags_from_table [k],
 normalize_archive, merge_archive [base table] (the output is a versioned
-tweet table; the base seeds its first version). The exit code is 0 only on
-success.
+tweet table; the base seeds its first version), ingest_files [files per run]
+(ingests every unfinished file, resuming after a stop). The exit code is 0
+only on success.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ def main(argv: list[str]) -> int:
     job = JOBS[name]
     args: list = []
     if rest:
-        args.append(int(rest[0]) if name.startswith("top_hashtags") else rest[0])
+        numeric = name.startswith("top_hashtags") or name == "ingest_files"
+        args.append(int(rest[0]) if numeric else rest[0])
     from tweetlake.session import build_session
 
     spark = build_session(f"tweetlake-{name}")

@@ -229,3 +229,4 @@ def merge_archive_into_table(spark: SparkSession, archive: str, table: str,
 
 
 JOBS["merge_archive"] = merge_archive_into_table
+JOBS["ingest_files"] = incremental_ingest
