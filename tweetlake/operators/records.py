@@ -45,9 +45,12 @@ def by_hashtag(recs: DataFrame, tag: str) -> DataFrame:
     explode: Catalyst does not push a filter on exploded tags below the
     generator, so this keeps the explode to matching records.
     """
-    wanted = F.lit(tag)
+    if tag != "null":
+        # A null element never equals another tag; array_contains stays in
+        # generated code, unlike a lambda.
+        return recs.filter(F.coalesce(F.array_contains("hashtags", F.lit(tag)), F.lit(False)))
     return recs.filter(F.coalesce(
-        F.exists("hashtags", lambda t: F.coalesce(t, F.lit("null")) == wanted), F.lit(False)))
+        F.exists("hashtags", lambda t: F.coalesce(t, F.lit("null")) == F.lit("null")), F.lit(False)))
 
 
 def tweet_fields(recs: DataFrame) -> DataFrame:
