@@ -45,7 +45,7 @@ def test_user_hashtags_count_repeats(clean):
 
 def test_hashtag_counts_ignore_nested_and_authorless(clean):
     assert rows(C.hashtag_counts(clean)) == [
-        ["Spark", 1], ["data", 2], ["spark", 3], ["viva", 1], ["東京", 1]]
+        ["Spark", 1], ["data", 2], ["spark", 3], ["vento", 1], ["東京", 1]]
 
 
 def test_hashtag_frequency_matches_exactly(clean):
@@ -59,7 +59,7 @@ def test_hashtag_users_are_distinct(clean):
 
 def test_top_k_breaks_ties_by_tag(clean):
     assert rows(top_k(C.hashtag_counts(clean), "hashtag", 4), order=False) == [
-        ["spark", 3], ["data", 2], ["Spark", 1], ["viva", 1]]
+        ["spark", 3], ["data", 2], ["Spark", 1], ["vento", 1]]
     with pytest.raises(ValueError):
         top_k(C.hashtag_counts(clean), "hashtag", -1)
 
@@ -81,9 +81,9 @@ def test_ingest_stats_partition_the_lines(spark):
 def test_normalized_ids_stay_exact(spark):
     tweets = ingest.normalize_tweets(parse_archive(lines_df(spark, CLEAN)))
     got = {r.tweet_id: r for r in tweets.collect()}
-    assert sorted(got) == [2, 3, 4, 5, 1234303413426372609]
+    assert sorted(got) == [2, 3, 4, 5, 9007199254740997001]
     assert got[5].user_id == 3000000000
-    assert got[1234303413426372609].hashtags == ["spark", "data", "spark"]
+    assert got[9007199254740997001].hashtags == ["spark", "data", "spark"]
     assert str(got[2].created_at) == "2020-03-02 03:00:00"
 
 
@@ -120,7 +120,7 @@ def test_layout_does_not_change_counts(spark, scratch):
     lines = read_text_lines(spark, scratch, root=scratch)
     recs = records(parse_archive(lines))
     assert rows(C.hashtag_counts(recs)) == [
-        ["Spark", 1], ["data", 2], ["spark", 3], ["viva", 1], ["東京", 1]]
+        ["Spark", 1], ["data", 2], ["spark", 3], ["vento", 1], ["東京", 1]]
     numbered = rows(lines.select("archive", "line_no"))
     assert numbered[:2] == [["part-0.jsonl", 1], ["part-0.jsonl", 2]]
     assert sorted(r[1] for r in numbered if r[0] == "part-2.jsonl") == [1, 2, 3, 4, 5, 6]
@@ -154,7 +154,7 @@ def test_apply_deletes_removes_named_tweets(spark):
 
     parsed = parse_archive(lines_df(spark, CLEAN), extras=("delete",))
     kept = apply_deletes(ingest.normalize_tweets(parsed), deleted_ids(parsed))
-    assert sorted(r.tweet_id for r in kept.collect()) == [3, 4, 5, 1234303413426372609]
+    assert sorted(r.tweet_id for r in kept.collect()) == [3, 4, 5, 9007199254740997001]
     assert rows(deleted_ids(parsed)) == [[2]]
 
 
@@ -178,7 +178,7 @@ def test_distinct_first_record_counts(spark):
     repeated = CLEAN[:1] + CLEAN[:1]
     parsed = parse_archive(lines_df(spark, repeated))
     assert rows(ingest.distinct_tweet_hashtag_counts(parsed)) == [["data", 1], ["spark", 2]]
-    assert rows(ingest.duplicate_tweet_ids(parsed)) == [[1234303413426372609, 2, 2]]
+    assert rows(ingest.duplicate_tweet_ids(parsed)) == [[9007199254740997001, 2, 2]]
 
 
 def test_arrival_delay(spark):
@@ -204,3 +204,13 @@ def test_saved_count_lines(spark):
         [5, "blank"], [6, "no_tab"], [7, "bad_count"], [9, "blank"]]
     merged = {(r.key): r.n for r in merge_saved_counts(df).collect()}
     assert merged["United States"] == 5 and merged[""] == 1 and merged["null"] == 2
+
+
+def test_one_object_per_line(spark):
+    # Made-up damaged lines: only the last four hold exactly one object.
+    values = ['{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":6}]', '{"id":NaN}', '{"id":6}],"length":1}', 'null', '7', None,
+              '{"id":1}\r', ' {"id":2} ', '{"de\\u006cete":null}', '{"delete":{"status":{"id":2}}}']
+    parsed = parse_archive(lines_df(spark, values)).orderBy("line_no").collect()
+    assert [r.is_corrupt for r in parsed] == [True] * 9 + [False] * 4
+    assert [r.is_delete for r in parsed] == [False] * 11 + [True] * 2
+    assert [r.id for r in parsed[9:11]] == ["1", "2"]

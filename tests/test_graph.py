@@ -85,3 +85,16 @@ def test_label_propagation_settles_on_a_star(spark):
         spark.createDataFrame([(v,) for v in ["hub"] + leaves], "vertex string"),
         spark.createDataFrame(edges, "src string, dst string, w double"), max_rounds=10).collect()}
     assert len(set(labels.values())) == 1
+
+
+def test_unsettled_results_are_errors(spark):
+    import pytest
+
+    from tweetlake.operators.graph import label_propagation, pagerank
+
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("d", "a", 1.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iter=2)
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "vertex string")
+    with pytest.raises(RuntimeError):
+        label_propagation(vertices, edges, max_rounds=1)

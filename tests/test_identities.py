@@ -97,7 +97,7 @@ def test_normalize_job_outputs_cover_every_line(spark, scratch):
     parsed = parsed_archive(spark, data(DATASET))
     assert stats == ingest.ingest_stats(parsed).first().asDict()
     assert jobs.normalized_stats(spark, out).first().asDict() == stats
-    tweets = read_tweet_table(spark, jobs.normalized_tweets_path(out))
+    tweets = jobs.normalized_tweets(spark, out)
     assert spark_rows(tweets) == spark_rows(ingest.normalize_tweets(parsed))
     assert spark_rows(jobs.normalized_rejects(spark, out)) == spark_rows(ingest.rejected_lines(parsed))
 

@@ -30,3 +30,17 @@ def test_table_scan_reads_only_tags(spark):
     tags = stored_tweets(spark, data("sf0.001")).select(F.explode("hashtags"))
     plan = _plan(tags)
     assert "ReadSchema: struct<hashtags:array<string>>" in plan
+
+
+def test_archive_lines_are_not_dealt_anew(spark):
+    assert "RoundRobin" not in _plan(archive_records(spark, data("sf0.001")))
+
+
+def test_one_task_sorts_a_single_count_file(spark):
+    from pyspark.sql import functions as F
+
+    from tweetlake.sources.counts import _sorted
+
+    plan = _plan(_sorted(spark.range(9), [F.col("id").asc()], single_file=True))
+    assert "Coalesce" not in plan and "rangepartitioning" not in plan
+    assert plan.index("Sort [id") < plan.index("Exchange")

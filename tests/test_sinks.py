@@ -63,7 +63,7 @@ def test_tweet_table_round_trips_in_both_formats(spark, scratch):
     from tweetlake.schema import TWEET_TABLE_SCHEMA
     from tweetlake.sources.tables import read_tweets, write_tweets
 
-    rows = [(1234303413426372609, dt.datetime(2020, 3, 2, 2, 24), "a\ttab\nline", 3000000000, 7,
+    rows = [(9007199254740997001, dt.datetime(2020, 3, 2, 2, 24), "a\ttab\nline", 3000000000, 7,
              ["spark", None, "spark"], None, ""),
             (2, None, "", 1, 0, [], "en", "France")]
     df = spark.createDataFrame(rows, TWEET_TABLE_SCHEMA)
@@ -86,6 +86,6 @@ def test_projections(spark):
     fields = tweet_fields(recs)
     assert fields.columns == ["id", "screen_name", "lang", "country"]
     assert fields.count() == 7
-    assert hashtag_lists(recs).count() == 5
+    assert sorted(len(r.hashtags) for r in hashtag_lists(recs).collect()) == [0, 0, 1, 1, 2, 2, 3]
     keys = [r.screen_name for r in sort_by_key(fields.filter("screen_name is not null"), "screen_name").collect()]
     assert keys == sorted(keys, key=lambda s: s.encode())

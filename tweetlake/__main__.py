@@ -2,7 +2,7 @@
 
 Jobs: country_counts, language_counts, user_tweet_count <screen_name>,
 user_hashtag_counts <screen_name>, hashtag_counts, hashtag_frequency <tag>,
-hashtag_users <tag>, top_hashtags [k], top_hashtags_from_table [k],
+hashtag_users <tag>, top_hashtags [k], top_count_levels [k], top_hashtags_from_table [k],
 normalize_archive, merge_archive [base table] (the output is a versioned
 tweet table; the base seeds its first version), ingest_files [files per run]
 (ingests every unfinished file, resuming after a stop). The exit code is 0
@@ -26,7 +26,7 @@ def main(argv: list[str]) -> int:
     job = JOBS[name]
     args: list = []
     if rest:
-        numeric = name.startswith("top_hashtags") or name == "ingest_files"
+        numeric = name.startswith("top_") or name == "ingest_files"
         args.append(int(rest[0]) if numeric else rest[0])
     from tweetlake.session import build_session
 

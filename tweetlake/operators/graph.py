@@ -135,12 +135,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             total = stats["total"]
             if stats["delta"] < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks did not settle within {tol} in {max_iter} rounds")
     finally:
         links.unpersist()
     return values.select("vertex", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 20,
+def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200,
                       self_weight: float = 1.0) -> DataFrame:
     """``(vertex, label)``: communities by weighted label propagation.
 
@@ -148,8 +150,8 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 2
     Each round every vertex takes the label with the greatest total edge
     weight among its neighbours and itself (its own label weighs
     ``self_weight``), ties broken by the least label; a vertex without
-    neighbours keeps its own. Stops when no label changes or after
-    ``max_rounds`` rounds.
+    neighbours keeps its own. Stops when no label changes; labels that still
+    change after ``max_rounds`` rounds are an error.
     """
     store = RoundStore(edges.sparkSession, "communities")
     e = edges.filter(F.col("src") != F.col("dst"))
@@ -179,5 +181,5 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 2
             F.count_if(F.col("label") != F.col("old")).alias("changed")])
         labels = written.select("vertex", "label")
         if stats["changed"] == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")

@@ -61,12 +61,11 @@ def tweet_fields(recs: DataFrame) -> DataFrame:
 
 
 def hashtag_lists(recs: DataFrame) -> DataFrame:
-    """Records with ``hashtags``: their tag texts in order, repeats kept.
+    """Every record with ``hashtags``: its tag texts in order, repeats kept.
 
-    The parse already holds this list (NULL when the record has none); this
-    keeps only records whose list has at least one tag.
+    A record without tags has an empty list.
     """
-    return recs.filter(F.size(F.coalesce("hashtags", F.array())) > 0)
+    return recs.withColumn("hashtags", F.coalesce("hashtags", F.array().cast("array<string>")))
 
 
 def hashtag_occurrences(recs: DataFrame, *carry: str) -> DataFrame:

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
-from tweetlake.operators.ranking import top_k
+from tweetlake.operators.ranking import top_count_levels, top_k
 from tweetlake.operators.records import records
+from tweetlake.schema import TWEET_TABLE_SCHEMA
 from tweetlake.sources.counts import write_counts, write_keys
 from tweetlake.sources.lines import read_archive
 from tweetlake.sources.parse import parse_archive
@@ -76,6 +78,13 @@ def top_hashtags_job(spark: SparkSession, archive: str, out: str, k: int = 10) -
     return best
 
 
+def top_count_levels_job(spark: SparkSession, archive: str, out: str, k: int = 10) -> DataFrame:
+    """The k highest distinct hashtag totals, one tag each; written by n ascending."""
+    best = top_count_levels(C.hashtag_counts(_records(spark, archive)), "hashtag", k)
+    write_counts(best, out, "hashtag", order=[F.col("n").asc()])
+    return best
+
+
 def top_hashtags_from_table_job(spark: SparkSession, table: str, out: str,
                                 k: int = 10) -> DataFrame:
     """The k most used hashtags of a stored typed tweet table, written."""
@@ -117,8 +126,14 @@ def normalize_archive_job(spark: SparkSession, archive: str, out: str) -> dict[s
     return result
 
 
-def normalized_tweets_path(out: str) -> str:
-    return f"{out}/lines/class=tweet"
+def normalized_tweets(spark: SparkSession, out: str) -> DataFrame:
+    """The typed tweet table written by :func:`normalize_archive_job`.
+
+    Empty when the archive had no complete tweet.
+    """
+    schema = StructType([*TWEET_TABLE_SCHEMA, StructField("class", StringType())])
+    return (spark.read.schema(schema).parquet(f"{out}/lines").filter(F.col("class") == "tweet")
+            .select(*TWEET_TABLE_SCHEMA.fieldNames()))
 
 
 def normalized_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -143,6 +158,7 @@ JOBS = {
     "hashtag_frequency": hashtag_frequency_job,
     "hashtag_users": hashtag_users_job,
     "top_hashtags": top_hashtags_job,
+    "top_count_levels": top_count_levels_job,
     "top_hashtags_from_table": top_hashtags_from_table_job,
     "normalize_archive": normalize_archive_job,
 }

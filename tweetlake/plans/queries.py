@@ -19,7 +19,7 @@ from tweetlake.operators import networks as NW
 from tweetlake.operators import saved_counts as S
 from tweetlake.operators import sketches as SK
 from tweetlake.operators import tables as TB
-from tweetlake.operators.ranking import top_count_levels, top_k, top_k_per_group
+from tweetlake.operators.ranking import top_k, top_k_per_group
 from tweetlake.operators.records import hashtag_occurrences as _occurrences
 from tweetlake.plans import jobs
 from tweetlake.plans.inputs import (
@@ -73,7 +73,7 @@ def normalize_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tweet table from the archive (rejects and counts written beside it)."""
     out = fresh_dir(spark, "normalize_archive")
     jobs.normalize_archive_job(spark, table_path(data_dir, ARCHIVE), out)
-    return read_tweet_table(spark, jobs.normalized_tweets_path(out))
+    return jobs.normalized_tweets(spark, out)
 
 
 def duplicate_tweet_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def top_hashtags_from_table_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_count_levels_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest distinct hashtag totals, one tag each, ascending."""
-    return top_count_levels(C.hashtag_counts(archive_records(spark, data_dir)), "hashtag", K)
+    return _count_job(spark, data_dir, jobs.top_count_levels_job, "hashtag", K)
 
 
 def count_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,31 +30,32 @@ def split_count_line(value: Column) -> tuple[Column, Column]:
     return key, count
 
 
+def _sorted(lines: DataFrame, order: list[Column], single_file: bool) -> DataFrame:
+    # Sorting after the rows are in one partition keeps their order wherever
+    # the tasks run; merging sorted partitions afterwards would not.
+    return lines.repartition(1).sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
+
+
 def write_counts(counts: DataFrame, path: str, key: str, value: str = "n",
                  single_file: bool = True, order: list[Column] | None = None) -> None:
     """Write ``key<TAB>count`` lines, sorted, with no header or quoting.
 
     Lines are sorted by key bytes unless ``order`` is given (a top-k writes
-    its own order). The sort is a global range-partitioned sort; with
-    ``single_file`` the sorted partitions are then read in order by one
-    writer task, which streams them to one file. Without it every range is
-    its own part file and the parts, in name order, form the sorted whole.
-    An existing path is refused.
+    its own order). With ``single_file`` one task sorts and writes all lines,
+    spilling to disk as needed. Without it the sort is range-partitioned:
+    every range is its own part file and the parts, in name order, form the
+    sorted whole. An existing path is refused.
     """
-    lines = counts.select(F.col(key), F.col(value))
-    sort_by = order if order is not None else [F.col(key).asc()]
-    rendered = lines.orderBy(*sort_by).select(
+    lines = _sorted(counts.select(F.col(key), F.col(value)),
+                    order if order is not None else [F.col(key).asc()], single_file)
+    rendered = lines.select(
         F.concat(key_text(key), F.lit(_TAB), F.col(value).cast("string")).alias("value"))
-    if single_file:
-        rendered = rendered.coalesce(1)
     rendered.write.mode("errorifexists").text(path)
 
 
 def write_keys(keys: DataFrame, path: str, key: str, single_file: bool = True) -> None:
     """Write one key per line, sorted by bytes, with no tab or count."""
-    rendered = keys.select(key_text(key).alias("value")).orderBy("value")
-    if single_file:
-        rendered = rendered.coalesce(1)
+    rendered = _sorted(keys.select(key_text(key).alias("value")), [F.col("value").asc()], single_file)
     rendered.write.mode("errorifexists").text(path)
 
 

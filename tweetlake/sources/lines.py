@@ -59,45 +59,14 @@ def read_text_lines(spark: SparkSession, path: str | list[str],
                     "value"))
 
 
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan (file sizes for a scan), if known."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size) if isinstance(size, int) else int(size.toString())
-    except Exception:  # statistics are optional; without them nothing is spread
-        return None
-
-
-def spread_lines(lines: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Spread lines over every core when a small scan yields too few partitions.
-
-    Parsing JSON is the heaviest per-line work, and a small archive staged
-    as one Parquet row group is read by one task. When the scan has fewer
-    partitions than the default parallelism and its files hold at most
-    ``limit_bytes``, the lines are dealt round-robin to that many partitions
-    first. Larger archives are never reshuffled: they are read split by
-    split, one task per split.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    size = _estimated_bytes(lines)
-    if size is None or size > limit_bytes:
-        return lines
-    return lines.repartition(cores)
-
-
-def read_line_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_line_table(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read a staged table of archive lines ``(archive, line_no, value)``.
 
-    With ``spread`` the lines are spread over all cores when the table has
-    too few splits (see :func:`spread_lines`).
+    Lines are read split by split. With ``partitions`` they are dealt to that
+    many tasks first, which pays for a table staged as one large row group.
     """
     lines = spark.read.schema(LINES_SCHEMA).parquet(path).select(*LINES_SCHEMA.fieldNames())
-    return spread_lines(lines) if spread else lines
+    return lines.repartition(partitions) if partitions else lines
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "auto",

@@ -18,20 +18,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tweetlake.schema import CORRUPT_COLUMN, EXTRA_ENTITIES, LEAVES, raw_schema
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+# A line is parsed as the only element of a list with the line's length behind
+# it. Text after the object, or a second object, then breaks the list, or the
+# length is missing.
+BEFORE, BETWEEN, AFTER = '{"items":[', '],"length":', '}'
 
 
 def _has_top_level_key(value: Column, key: str) -> Column:
     """True when the JSON object has the key, even with a null value.
 
-    The substring test spares nearly every line a second parse; it would
-    miss a key spelt with ``\\u`` escapes.
+    The text tests spare nearly every line a second parse; the second one
+    finds keys whose letters are written as ``\\u`` escapes.
     """
     return F.coalesce(
-        F.contains(value, F.lit(f'"{key}"'))
+        (F.contains(value, F.lit(f'"{key}"')) | value.rlike(r"\\u00[4-7]"))
         & F.array_contains(F.json_object_keys(value), F.lit(key)),
         F.lit(False))
 
@@ -57,12 +63,18 @@ def parse_archive(lines: DataFrame, strict: bool = False,
 
     With ``strict=True`` the job fails on the first corrupt line it meets.
     """
-    schema = raw_schema(extras, leaves)
+    record = StructType([f for f in raw_schema(extras, leaves) if f.name != CORRUPT_COLUMN])
+    schema = StructType([StructField("items", ArrayType(record)), StructField("length", IntegerType()),
+                         StructField(CORRUPT_COLUMN, StringType())])
     value = F.col("value")
     keep = [c for c in lines.columns]
-    parsed = lines.select(*keep, F.inline(F.array(F.from_json(value, schema, JSON_OPTIONS))))
-
-    corrupt = F.col(CORRUPT_COLUMN).isNotNull() | ~F.coalesce(value.rlike(r"\S"), F.lit(False))
+    wrapped = F.concat(F.lit(BEFORE), value, F.lit(BETWEEN), F.length(value).cast("string"), F.lit(AFTER))
+    one_object = (F.col(CORRUPT_COLUMN).isNull() & (F.size("items") == 1)
+                  & F.get("items", F.lit(0)).isNotNull() & (F.col("length") == F.length(value)))
+    parsed = (lines.select(*keep, F.inline(F.array(F.from_json(wrapped, schema, JSON_OPTIONS))))
+              .select(*keep, (~F.coalesce(one_object, F.lit(False))).alias("is_corrupt"),
+                      F.get("items", F.lit(0)).alias("record"))
+              .select(*keep, "is_corrupt", "record.*"))
     sound = ~F.col("is_corrupt")
 
     def field(col: Column) -> Column:
@@ -86,7 +98,7 @@ def parse_archive(lines: DataFrame, strict: bool = False,
         source = F.col(f"entities.{name}") if name in EXTRA_ENTITIES else F.col(name)
         columns.append(field(source).alias(name))
 
-    flagged = parsed.withColumn("is_corrupt", corrupt)
+    flagged = parsed
     if strict:
         where = F.concat(F.lit("corrupt archive line: "), F.coalesce(F.col("archive"), F.lit("?")),
                          F.lit(":"), F.coalesce(F.col("line_no").cast("string"), F.lit("?")))
