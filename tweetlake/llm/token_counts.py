@@ -49,7 +49,8 @@ class PieceTrie:
     """
 
     def __init__(self, scores: dict[str, float], max_nodes: int = 600_000):
-        self.scores = scores
+        # Every ending of a piece, with the score of those that are pieces.
+        self.endings = {piece[at:]: None for piece in scores for at in range(len(piece))} | scores
         self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 10.0
         self.max_nodes = max_nodes
@@ -66,7 +67,10 @@ class PieceTrie:
         score, pieces, _ = path[-1]
         best = (score + size * self.byte_score, pieces - size)
         for length in range(1, min(end, self.longest) + 1):
-            own = self.scores.get(word[end - length:end])
+            ending = word[end - length:end]
+            if ending not in self.endings:
+                break  # no longer piece ends here either
+            own = self.endings[ending]
             if own is not None:
                 score, pieces, _ = path[-length]
                 best = max(best, (score + own, pieces - 1))
