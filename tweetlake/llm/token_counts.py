@@ -48,9 +48,10 @@ class PieceTrie:
     and changes no count.
     """
 
-    def __init__(self, scores: dict[str, float], max_nodes: int = 600_000):
+    def __init__(self, scores: dict[str, float], max_nodes: int = 1_200_000):
         # Every ending of a piece, with the score of those that are pieces.
         self.endings = {piece[at:]: None for piece in scores for at in range(len(piece))} | scores
+        self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 10.0
         self.max_nodes = max_nodes
@@ -61,40 +62,44 @@ class PieceTrie:
         self.root: tuple = (0.0, 0, {})
         self.nodes = 0
 
-    def step(self, word: str, end: int, path: list[tuple]) -> tuple[float, int]:
-        """The best (score, -pieces) of ``word[:end]``; ``path`` ends with the nodes before it."""
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        score, pieces, _ = path[-1]
-        best = (score + size * self.byte_score, pieces - size)
-        for length in range(1, min(end, self.longest) + 1):
-            ending = word[end - length:end]
-            if ending not in self.endings:
+    def best_cut(self, word: str, end: int, path: list[tuple]) -> tuple[float, int]:
+        """The best score of ``word[:end]`` and its pieces; ``path`` ends with the nodes before it."""
+        endings, best, fewest = self.endings, None, 0
+        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+            own = endings.get(word[start:end], False)
+            if own is False:
                 break  # no longer piece ends here either
-            own = self.endings[ending]
             if own is not None:
-                score, pieces, _ = path[-length]
-                best = max(best, (score + own, pieces - 1))
-        return best
+                before = path[start - end]
+                score, pieces = before[0] + own, before[1] + 1
+                if best is None or score > best or (score == best and pieces < fewest):
+                    best, fewest = score, pieces
+        if word[end - 1] not in self.scores:
+            size = len(word[end - 1].encode("utf-8", "surrogatepass"))
+            score, pieces = path[-1][0] + size * self.byte_score, path[-1][1] + size
+            if best is None or score > best:
+                best, fewest = score, pieces
+        return best, fewest
 
     def insert(self, word: str) -> int:
         """The number of pieces of ``word`` after the start mark, stored at its end."""
         marked = START + word
         node, path = self.root, [self.root]
         kept = len(word) <= 256  # longer words are worked out without storing their nodes
-        for end in range(1, len(marked) + 1):
-            child = node[2].get(marked[end - 1]) if kept else None
+        for end, char in enumerate(marked, 1):
+            child = node[2].get(char) if kept else None
             if child is None:
-                child = (*self.step(marked, end, path), {})
+                child = (*self.best_cut(marked, end, path), {})
                 if kept:
-                    node[2][marked[end - 1]] = child
+                    node[2][char] = child
                     self.nodes += 1
             path.append(child)
-            if len(path) > self.longest:
-                del path[0]
+            if len(path) > 4096:
+                del path[:-self.longest]  # a piece reaches no further back
             node = child
         if kept:
-            self.counts[word] = -node[1]
-        return -node[1]
+            self.counts[word] = node[1]
+        return node[1]
 
     def count(self, text: str) -> int:
         """The number of pieces of a text's words."""
