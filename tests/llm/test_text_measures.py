@@ -58,7 +58,8 @@ def test_languages_of_held_out_texts(spark):
     make = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=rng.randint(1, 4))) for _ in range(n))
     train = [(make(lang, 60), lang if rng.random() > 0.03 else "aa") for lang in syllables for _ in range(150)]
     train += [(None, "aa"), ("some text", None), ("", "bb"), ("123", "dd")]
-    filters = learn_filters(spark.createDataFrame(train, "text string, lang string"), size=1 << 16)
+    filters = learn_filters(spark.createDataFrame([(i, *row) for i, row in enumerate(train)], "doc_id long, text string, lang string"),
+                            size=1 << 16)
     assert filters.languages == ("aa", "bb", "cc", "dd")
     tests = [(lang, make(lang, 12)) for lang in syllables for _ in range(50)]
     df = clashing(spark, tests + [("und", t) for t in (None, "", "12 %", "٣")], "want string, text string")
@@ -69,7 +70,7 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_nothing_learned(spark):
-    filters = learn_filters(spark.createDataFrame([], "text string, lang string"))
+    filters = learn_filters(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert identify("some words", filters, filters.false_positives()) == ("und", 0.0)
 
 

@@ -71,11 +71,12 @@ def positions(hashes: np.ndarray, size: int) -> list[np.ndarray]:
 
 def learn_filters(labelled: DataFrame, docs_per_language: int = 4000, size: int = 1 << 21,
                   min_share: float = 0.3) -> LanguageFilters:
-    """Filters from ``labelled``, which has ``text`` and ``lang``.
+    """Filters from ``labelled``, which has ``doc_id``, ``text`` and ``lang``.
 
     Rows without text or language are ignored. About ``docs_per_language``
-    documents of each language are read, picked by a hash of their text, so
-    the work of learning does not grow with the corpus. A sequence enters a
+    documents of each language are read, picked by a hash of their id, so
+    the work of learning does not grow with the corpus, however many copies
+    of one text it holds. A sequence enters a
     language's filter when it is at least ``min_share`` times as frequent
     there as in the language that uses it most; this keeps mislabelled
     documents and borrowed words from filling every filter. The filters have
@@ -90,7 +91,7 @@ def learn_filters(labelled: DataFrame, docs_per_language: int = 4000, size: int
         return LanguageFilters(languages, masks)
     share = F.create_map(*[F.lit(x) for lang, n in found for x in (lang, min(1.0, docs_per_language / n))])
     number = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
+    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

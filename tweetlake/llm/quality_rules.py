@@ -149,23 +149,21 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false_reject: floa
         F.struct(F.lit(s).alias("signal"), F.col("levels")[s].alias("step")) for s in SIGNALS])).alias("x"))
         .groupBy("stratum", "x.signal", "x.step")
         .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")))
-    strata = measured.agg(F.approx_count_distinct("stratum", 0.01).alias("strata"))
+    # 1.05 covers the error of the approximate number of strata.
+    strata = measured.agg(F.approx_count_distinct("stratum", 0.01)).first()[0]
+    log_alpha = math.log((1 - confidence) / (len(SIGNALS) * max(1.0, 1.05 * strata)))
     share = max_false_reject / len(SIGNALS)
 
     def choose(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        # 1.05 covers the error of the approximate number of strata.
-        tests = len(SIGNALS) * max(1.0, 1.05 * table["strata"].iloc[0])
         found = {}
         for signal, part in table.groupby("signal"):
             by_step = part.set_index("step")[["good", "bad"]].reindex(range(STEPS + 1), fill_value=0)
-            step = safe_cutoff(by_step["good"].tolist(), by_step["bad"].tolist(), share,
-                               math.log((1 - confidence) / tests))
+            step = safe_cutoff(by_step["good"].tolist(), by_step["bad"].tolist(), share, log_alpha)
             if step is not None:
                 found[signal] = step
         return pd.DataFrame({"stratum": [key[0]], "cutoffs": [found]})
 
-    return (counts.crossJoin(F.broadcast(strata))  # one row
-            .groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs map<string,int>"))
+    return counts.groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs map<string,int>")
 
 
 def _stratum(docs: DataFrame, column: str) -> Column:

@@ -91,7 +91,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
-    filters = learn_filters(docs.filter(~held_out).select("text", "lang"))
+    filters = learn_filters(docs.filter(~held_out).select("doc_id", "text", "lang"))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(spark, F.col("text"), filters).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
