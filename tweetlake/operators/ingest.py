@@ -118,13 +118,15 @@ def first_complete_records(parsed: DataFrame, columns: tuple[str, ...] = tuple(T
     """For each tweet id among complete records, the one with the least
     (archive, line_no); archive compares by bytes.
 
-    Returns ``tweet_id`` and ``columns`` of that record; name only the
-    columns needed, since they travel through the shuffle. ``min_by`` is a
+    Returns ``tweet_id`` and ``columns`` of that record, which may be further
+    columns of ``parsed``; name only the columns needed, since they travel
+    through the shuffle. ``min_by`` is a
     partial-aggregatable function, so a tweet re-sent many times never
     gathers its copies in one place.
     """
     wanted = ["tweet_id"] + [c for c in columns if c != "tweet_id"]
-    tweets = normalize_tweets(parsed, keep=("archive", "line_no"))
+    further = [c for c in wanted if c not in TWEET_COLUMNS]
+    tweets = normalize_tweets(parsed, keep=("archive", "line_no", *further))
     first = (tweets.groupBy("tweet_id")
              .agg(F.min_by(F.struct(*[F.col(c) for c in wanted]),
                            F.struct("archive", "line_no")).alias("row")))

@@ -1,7 +1,8 @@
-"""Locate the three tables of a dataset folder.
+"""Locate the tables of a dataset folder.
 
 A dataset folder holds ``tweet_lines.parquet`` (the raw archive, one row per
-line), ``flat_tweets.parquet`` (the earlier typed archive) and
+line), ``talk_lines.parquet`` (a second archive, of groups of accounts that
+follow one another), ``flat_tweets.parquet`` (the earlier typed archive) and
 ``saved_counts.parquet`` (lines of count files saved by earlier runs).
 """
 
@@ -18,6 +19,7 @@ from tweetlake.operators.records import records
 from tweetlake.schema import LEAVES
 
 ARCHIVE = "tweet_lines.parquet"
+TALK = "talk_lines.parquet"
 STORED = "flat_tweets.parquet"
 SAVED = "saved_counts.parquet"
 
@@ -41,6 +43,11 @@ def archive_records(spark: SparkSession, data_dir: str, extras: tuple[str, ...]
     return records(parsed_archive(spark, data_dir, extras, leaves))
 
 
+def parsed_talk(spark: SparkSession, data_dir: str, extras: tuple[str, ...] = ()) -> DataFrame:
+    """Every line of the second archive, parsed."""
+    return parse_archive(read_line_table(spark, table_path(data_dir, TALK)), extras=extras)
+
+
 def stored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tweet_table(spark, table_path(data_dir, STORED))
 

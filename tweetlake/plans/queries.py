@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlake.operators import activity as A
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
 from tweetlake.operators import learn as L
@@ -28,6 +29,7 @@ from tweetlake.plans.inputs import (
     archive_lines,
     archive_records,
     parsed_archive,
+    parsed_talk,
     saved_count_lines,
     stored_tweets,
     table_path,
@@ -294,12 +296,31 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tweet_table(spark, write_new_version(kept, table))
 
 
+def stored_tweets_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table with its authors' latest names, written as a new version."""
+    named = A.with_screen_names(stored_tweets(spark, data_dir), parsed_archive(spark, data_dir))
+    table = fresh_dir(spark, "stored_tweets_with_authors")
+    return spark.read.parquet(write_new_version(named, table, further=("screen_name",)))
+
+
 def hashtag_totals_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time hashtag totals of the stored table and the new archive."""
     first = ingest.first_complete_records(parsed_archive(spark, data_dir), ("hashtags",))
     return TB.hashtag_totals_all_sources(stored_tweets(spark, data_dir), first)
 
 
+# Activity ----------------------------------------------------------------
+
+def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how intensely each account posts."""
+    return A.author_sessions(archive_records(spark, data_dir, leaves=("created_at",)))
+
+
+def retweet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each retweeted tweet of the second archive spread."""
+    return A.retweet_reach(parsed_talk(spark, data_dir, extras=("retweeted_status",)))
+
+
 # Approximate answers --------------------------------------------------
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,9 +76,11 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return read_tweet_table(spark, path)
 
 
-def write_new_version(df: DataFrame, table: str) -> str:
+def write_new_version(df: DataFrame, table: str, further: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next version of ``table``; returns its path.
 
+    ``further`` names columns to keep beside those of the tweet table.
+
     The highest existing version number, finished or not, is skipped, so a
     version folder is never written twice.
     """
@@ -91,5 +93,5 @@ def write_new_version(df: DataFrame, table: str) -> str:
             if match:
                 taken.append(int(match.group(1)))
     path = version_path(table, (max(taken) if taken else 0) + 1)
-    df.select(*TWEET_COLUMNS).write.mode("errorifexists").parquet(path)
+    df.select(*TWEET_COLUMNS, *further).write.mode("errorifexists").parquet(path)
     return path
