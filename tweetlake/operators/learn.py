@@ -156,7 +156,7 @@ def topic_clusters(docs: DataFrame, k: int = 8, max_iter: int = 20, vocab_size:
                                  vocabSize=vocab_size, minDF=min_df).fit(bags)
     counted = vectorizer.transform(bags).persist()
     try:
-        lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online",
+        lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0,
                   featuresCol="features").fit(counted)
         spark = docs.sparkSession
         vocabulary = spark.createDataFrame(list(enumerate(vectorizer.vocabulary)),
