@@ -7,8 +7,8 @@ Nearest Neighbor Search Algorithm by Nonlinear Embedding", 2012). A lower
 bound of a distance is an upper bound of the inner product, since
 2 q.x = |q|^2 + |x|^2 - |q - x|^2. Bounds are taken coarse to fine: pairs that
 cannot reach a query's k-th best score with a few long segments are dropped,
-the others are bounded again with short ones, and only the survivors'
-products are computed.
+the others are bounded again with short ones, and products are computed only
+for queries and candidates that still have a pair left.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from tweetlake.session import RoundStore
 
 #: Segments per resolution, coarse to fine.
 RESOLUTIONS = (4, 16)
-#: Pairs of vectors whose bounds or products are worked out at once.
-PAIRS = 1 << 16
 #: Candidates compared with all queries of a block at once.
 ROWS = 512
+#: Candidates compared first, while queries have fewer than k scores.
+FIRST = 64
 
 RESULT = "query_id long, vec_id long, score long"
 
@@ -41,11 +41,11 @@ def summaries(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row-wise inner products of whole numbers, exact in 64 bits."""
-    if a.size and np.abs(a).max() * np.abs(b).max() * a.shape[1] >= 2.0 ** 53:
-        exact = [sum(int(x) * int(y) for x, y in zip(r, s)) for r, s in zip(a, b)]
-        return np.array([max(-2 ** 63, min(2 ** 63 - 1, x)) for x in exact], dtype=np.int64)
-    return np.rint(np.einsum("ij,ij->i", a, b)).astype(np.int64)
+    """Inner products of each row of ``a`` with each of ``b``: whole numbers, exact in 64 bits."""
+    if a.size and b.size and np.abs(a).max() * np.abs(b).max() * a.shape[1] >= 2.0 ** 53:
+        exact = [[sum(int(x) * int(y) for x, y in zip(r, s)) for s in b] for r in a]
+        return np.array([[max(-2 ** 63, min(2 ** 63 - 1, x)) for x in row] for row in exact], dtype=np.int64)
+    return np.rint(a @ b.T).astype(np.int64)
 
 
 class BestScores:
@@ -72,28 +72,29 @@ class BestScores:
         self.least[self.query[last]] = self.score[last]
 
     def compare(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Offer candidates to all queries."""
-        coarse, fine = (summaries(vectors, n) for n in RESOLUTIONS)
-        # Room for rounding in the bounds, which are floating-point sums.
-        slack = 1e-9 * np.outer(self.norms, np.sqrt((vectors ** 2).sum(axis=1))) + 1e-6
-        bound = self.bounds[0] @ coarse.T + slack
-        bound[self.ids[:, None] == ids[None, :]] = -np.inf
-        first = np.argpartition(-bound, min(self.k, len(ids)) - 1, axis=1)[:, :self.k]
-        tried = np.zeros(bound.shape, dtype=bool)
-        np.put_along_axis(tried, first, True, axis=1)
-        self.score_pairs(*np.nonzero(tried & (bound > -np.inf)), ids, vectors)
-        query, row = np.nonzero(~tried & (bound > -np.inf) & (bound >= self.least[:, None]))
-        for at in range(0, len(query), PAIRS):
-            q, r = query[at:at + PAIRS], row[at:at + PAIRS]
-            near = np.einsum("ij,ij->i", self.bounds[1][q], fine[r]) + slack[q, r] >= self.least[q]
-            self.score_pairs(q[near], r[near], ids, vectors)
-
-    def score_pairs(self, query: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        for at in range(0, len(query), PAIRS):
-            q, r = query[at:at + PAIRS], row[at:at + PAIRS]
-            score = products(self.vectors[q], vectors[r])
-            good = score >= self.least[q]
-            self.add(q[good], ids[r[good]], score[good])
+        """Offer candidates to all queries.
+
+        Each resolution drops pairs, then the queries and candidates that have
+        no pair left. What remains is small enough for one matrix product.
+        """
+        if len(ids) > FIRST and np.isneginf(self.least).any():
+            self.compare(ids[:FIRST], vectors[:FIRST])  # gives the others a score to reach
+            ids, vectors = ids[FIRST:], vectors[FIRST:]
+        query, norms = np.arange(len(self.ids)), np.sqrt((vectors ** 2).sum(axis=1))
+        open_pairs = self.ids[:, None] != ids[None, :]
+        for bounds, segments in zip(self.bounds, RESOLUTIONS):
+            # Room for rounding in the bounds, which are floating-point sums.
+            slack = 1e-9 * np.outer(self.norms[query], norms) + 1e-6
+            upper = bounds[query] @ summaries(vectors, segments).T + slack
+            open_pairs &= upper >= self.least[query, None]
+            q, r = open_pairs.any(axis=1), open_pairs.any(axis=0)
+            if not q.any():
+                return
+            query, ids, vectors, norms, open_pairs = query[q], ids[r], vectors[r], norms[r], open_pairs[np.ix_(q, r)]
+        score = products(self.vectors[query], vectors)
+        q, r = np.nonzero(open_pairs & (score >= self.least[query, None]))
+        if len(q):
+            self.add(query[q], ids[r], score[q, r])
 
 
 def _by_length(ids: pa.Array, vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
