@@ -3,7 +3,7 @@ import os
 import struct
 
 from tests.llm.texts import ODD_TEXTS, clashing, text
-from tweetlake.llm.common import rank_encoding
+from tweetlake.llm.common import rank_encoding, token_ids
 from tweetlake.llm.packing import best_fit, cut, merge_underfull, pack_documents
 from tweetlake.session import RoundStore
 
@@ -15,13 +15,12 @@ def reference_ids(texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_ids_equal_those_of_the_vocabulary_file():
-    texts = [t[:3000] for t in ODD_TEXTS if t] + ["it's  we'll\n\n x ", "<|endoftext|>", "½ ² ٣ _a_ 'S", text(1, 500), "a\r\n b\t\tc \n"]
-    assert [rank_encoding(RANKS).encode_ordinary(t) for t in texts] == reference_ids(texts)
+    texts = [t[:3000] for t in ODD_TEXTS if t] + ["it's  we'll\n\n x ", "<|endoftext|>", "one <|endoftext|> two<|endoftext|>\n", "<|endoftext|", "½ ² ٣ _a_ 'S", text(1, 500), "a\r\n b\t\tc \n"]
+    assert [token_ids(rank_encoding(RANKS), t) for t in texts] == reference_ids(texts)
 
 
 def test_best_fit_fills_the_fullest_bin_with_room():
@@ -48,7 +47,7 @@ def check_sequences(pieces, capacity):
 
 
 def test_round_trip_and_fill(spark):
-    texts = ODD_TEXTS + [text(i, 1 + 37 * i % 900) for i in range(400)]
+    texts = ODD_TEXTS + ["a <|endoftext|> b"] + [text(i, 1 + 37 * i % 900) for i in range(400)]
     docs = clashing(spark, list(enumerate(texts)), "doc_id long, text string").repartition(7)
     pieces = pack_documents(docs, RANKS, 2, capacity=256).collect()
     ids = {}
@@ -57,7 +56,7 @@ def test_round_trip_and_fill(spark):
         assert p["start"] == len(own) and 4 * p["length"] == len(p["ids"])
         own += struct.unpack(f"<{p['length']}I", p["ids"])
     encoding = rank_encoding(RANKS)
-    assert ids == {i: [*encoding.encode_ordinary(t or ""), 2] for i, t in enumerate(texts)}
+    assert ids == {i: [*token_ids(encoding, t or ""), 2] for i, t in enumerate(texts)}
     sequences = check_sequences(pieces, 256)
     assert len(sequences) <= 1.01 * math.ceil(sum(map(len, ids.values())) / 256) + 1
 

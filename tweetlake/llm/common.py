@@ -20,6 +20,10 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+#: Marks that stand for one token wherever they occur in a text.
+MARKS = {"<|endoftext|>": 50256}
+
+
 @lru_cache(maxsize=2)
 def rank_encoding(path: str):
     """A tiktoken encoding from a file of base64 tokens and ranks, one per line."""
@@ -27,7 +31,12 @@ def rank_encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=MARKS)
+
+
+def token_ids(encoding, text: str) -> list[int]:
+    """The ids of a text; each of ``MARKS`` gives a single one."""
+    return encoding.encode(text, allowed_special="all")
 
 
 def word_count(text: Column) -> Column:

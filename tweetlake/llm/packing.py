@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetlake.llm.common import rank_encoding
+from tweetlake.llm.common import rank_encoding, token_ids
 from tweetlake.session import RoundStore
 
 #: Tokens that a task holds before it packs them.
@@ -81,7 +81,7 @@ def _pack_task(ranks_path: str, end_id: int, capacity: int):
         for batch in batches:
             schema = schema or _schema(batch.schema.field("doc_id").type)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = [*(encoding.encode_ordinary(text) if text else ()), end_id]
+                ids = [*(token_ids(encoding, text) if text else ()), end_id]
                 raw = struct.pack(f"<{len(ids)}I", *ids)
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     pieces.append((doc_id, piece, start, length, raw[4 * start:4 * (start + length)]))
