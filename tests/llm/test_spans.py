@@ -98,6 +98,25 @@ def test_random_strings_are_told_from_words_and_digests():
         assert [s for s in scan_text(clean, encoding, 2.0) if s["kind"] == "random"] == [], clean
 
 
+def test_words_joined_to_a_random_string_do_not_hide_it():
+    # Made-up keys, some with the marks of base64.
+    rng = random.Random(8)
+    encoding = rank_encoding(RANKS)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    for before, after in (("https://example.com/account/settings/download/", ""), ("production_database_key_", ""),
+                          ("/files/", "/download/latest/version/of/the/document"), ("deadbeef" * 3 + "/", "")):
+        hits = 0
+        for i in range(200):
+            value = "".join(rng.choices(letters, k=24)) + ("/" + "".join(rng.choices(letters, k=16))) * (i % 2)
+            t = f"see {before}{value}{after} now"
+            at = t.index(value)
+            hits += any(s["kind"] == "random" and s["start"] <= at and at + 24 <= s["end"] for s in scan_text(t, encoding, 2.0))
+        assert hits >= 190, before
+    for clean in ("/orders/items/123e4567-e89b-12d3-a456-426614174000/details", "/downloads/files/sha256-" + "aB3dE6gH9k" * 4,
+                  "/commits/history/D41D8CD98F00B204E9800998ECF8427E/changes"):
+        assert scan_text(clean, encoding, 2.0) == [], clean
+
+
 def test_masking(spark):
     spans = [{"start": 2, "end": 5}, {"start": 4, "end": 7}, {"start": 8, "end": 9}]
     assert mask_text("ab34567-x0", spans, "*") == "ab*-*0"

@@ -5,7 +5,8 @@ runs of hexadecimal digits. Random strings without a known form are found by
 token efficiency: a byte-pair vocabulary packs words and identifiers into few
 tokens but needs about one token for every one or two characters of a random
 string. Digests, UUIDs and plain identifiers also look irregular, so they are
-excluded first.
+excluded first. Words joined to a random string, as in a path or a variable's
+name, would hide it, so the parts between marks are tested by themselves too.
 """
 
 from __future__ import annotations
@@ -33,6 +34,13 @@ KNOWN = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9A-Fa
 #: Identifiers: words, each with at most one short number behind it, joined by marks.
 IDENTIFIER = re.compile(r"[-+/_=]*([A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]+)([0-9]{0,4}[-+/_=]+([A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]+))*[0-9]{0,4}[-+/_=]*")
 
+#: UUIDs and digests within a longer string.
+KNOWN_PART = re.compile(r"(?<![0-9A-Za-z])(([0-9A-F]{8}(-[0-9A-F]{4}){3}-[0-9A-F]{12}|[0-9A-F]{20,})(?![0-9A-Za-z])"
+                        r"|(sha\d+|md5)[-_=][0-9A-Z+/]+=*)", re.ASCII | re.IGNORECASE)
+PART = re.compile(r"[A-Za-z0-9]+")
+SHORTEST = 20
+
+
 def known_forms(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
@@ -49,6 +57,38 @@ def is_random(value: str, encoding, max_chars_per_token: float) -> bool:
     return len(value) <= max_chars_per_token * len(encoding.encode_ordinary(value))
 
 
+def free_parts(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the spans in ``taken`` leave of a span."""
+    for a, b in sorted(taken):
+        if a < end and start < b:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
+def random_parts(text: str, start: int, end: int, encoding, max_chars_per_token: float) -> list[tuple[int, int]]:
+    """Random strings between the digests of a span: all there is, else stretches without words, else single parts."""
+    def found(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        return [(a, b) for a, b in spans if b - a >= SHORTEST and is_random(text[a:b], encoding, max_chars_per_token)]
+
+    random = []
+    for a, b in free_parts(start, end, [m.span() for m in KNOWN_PART.finditer(text, start, end)]):
+        if whole := found([(a, b)]):
+            random += whole
+            continue
+        stretches: list[list[tuple[int, int]]] = [[]]
+        for m in PART.finditer(text, a, b):
+            if IDENTIFIER.fullmatch(m[0]):
+                stretches.append([])
+            else:
+                stretches[-1].append(m.span())
+        for parts in filter(None, stretches):
+            random += found([(parts[0][0], parts[-1][1])]) or found(parts)
+    return random
+
+
 def scan_text(text: str | None, encoding, max_chars_per_token: float) -> list[dict]:
     """All spans by start, then kind; none for a null text."""
     if not text:
@@ -56,9 +96,9 @@ def scan_text(text: str | None, encoding, max_chars_per_token: float) -> list[di
     found = known_forms(text)
     taken = [(start, end) for _, start, end in found]
     for m in CANDIDATE.finditer(text):
-        if (not any(start < m.end() and m.start() < end for start, end in taken)
-                and is_random(m[0], encoding, max_chars_per_token)):
-            found.append(("random", m.start(), m.end()))
+        near = [(start, end) for start, end in taken if start < m.end() and m.start() < end]
+        for start, end in free_parts(*m.span(), near):
+            found += [("random", *span) for span in random_parts(text, start, end, encoding, max_chars_per_token)]
     return [{"kind": kind, "start": start, "end": end}
             for kind, start, end in sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))]
 
