@@ -12,7 +12,7 @@ import numpy as np
 from tests.llm.texts import ODD_TEXTS, clashing, text
 from tweetlake.llm.language_id import identify, language_of, learn_filters, sequences
 from tweetlake.llm.quality_rules import (base_failed, keep_good_documents, log_binomial_cdf, measure_text, quality_verdicts,
-                                         safe_cutoff)
+                                         safe_cutoffs)
 from tweetlake.llm.token_counts import START, PieceTrie, ranked_scores, token_counts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -108,12 +108,21 @@ def test_binomial_bound_is_exact():
 
 
 def test_cutoffs_need_proof_and_a_gain():
-    good, bad = [0] * 51, [0] * 51
-    good[0], bad[30] = 5000, 100
-    assert safe_cutoff(good, bad, 0.002, math.log(0.01)) == 30
-    good[0] = 200  # too few labels to show that so few good documents are lost
-    assert safe_cutoff(good, bad, 0.002, math.log(0.01)) is None
-    assert safe_cutoff(good, [0] * 51, 0.5, math.log(0.01)) is None
+    levels, trial, bad = np.array([[0, 0], [30, 0], [0, 20]]), np.array([1000, 0, 0]), np.array([0, 100, 50])
+    assert safe_cutoffs(levels, trial, np.array([5000, 0, 0]), bad, 0.002, math.log(0.01)) == {0: 30, 1: 20}
+    # Too few labels to show that so few good documents are lost.
+    assert safe_cutoffs(levels, trial, np.array([200, 0, 0]), bad, 0.002, math.log(0.01)) == {}
+    assert safe_cutoffs(levels, trial, np.array([5000, 0, 0]), 0 * bad, 0.5, math.log(0.01)) == {}
+    # The second cutoff would lose too many together with the first.
+    assert safe_cutoffs(levels, trial, np.array([5000, 0, 40]), bad, 0.002, math.log(0.01)) == {0: 30}
+
+
+def test_all_signals_share_one_allowance(spark):
+    # Made-up documents: 700 good ones are enough for 1% at 95%, not for a fifth of it.
+    rows = [(i, " ".join(w + "%" * (i % 8 == 0) for w in text(i, 60).split()), "en") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 8 != 0)) for i in range(800)], "doc_id long, quality int")
+    assert {r["doc_id"]: r["kept"] for r in quality_verdicts(docs, labels).collect()} == {i: i % 8 != 0 for i in range(800)}
 
 
 def test_learned_rules_drop_bad_documents_only(spark):

@@ -3,16 +3,19 @@
 Each text is measured once: words, symbols, repeated lines and repeated
 three-word passages. Fixed base rules reject texts that are too short or
 mostly repetition. Further cutoffs are learned from labelled documents: for
-every stratum (the language) and every signal, a cutoff is *safe* when an
-exact binomial test shows, at a stated confidence, that it rejects at most a
-small share of the good documents of that stratum. The safe cutoff that
-separates bad documents from good ones best is used.
-
-The tests run from the loosest cutoff to the strictest and stop at the first
-one that fails, so trying many cutoffs costs no confidence (fixed-sequence
-testing); the confidence is divided by the number of strata and signals
-(Bonferroni). A stratum with too few labels to prove anything has no learned
-cutoff, so nothing is rejected there beyond the base rules.
+every stratum (the language), one rule that rejects a text if any signal
+reaches its cutoff. The rule is *safe* when an exact binomial test shows, at a
+stated confidence, that it rejects at most a small share of the good documents
+of that stratum.
+
+The stratum's bad documents and a fifth of the good ones of all strata propose
+the cutoffs, one after the other; the stratum's other good documents test the
+rule as it grows, up to the first failure. A stratum that needs all its good
+documents for the test leaves the proposals to those of the others. So trying many cutoffs costs no confidence (fixed-sequence testing),
+and all signals together are tested once against the whole share; the
+confidence is divided by the number of strata only (Bonferroni). A stratum
+with too few labels to prove anything has no learned cutoff, so nothing is
+rejected there beyond the base rules.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,24 +112,38 @@ def log_binomial_cdf(hits: int, trials: int, p: float) -> float:
     return min(0.0, top + math.log(sum(math.exp(t - top) for t in terms)))
 
 
-def safe_cutoff(good: list[int], bad: list[int], max_share: float, log_alpha: float) -> int | None:
-    """The step from which texts are rejected, or None.
+def safe_cutoffs(levels: np.ndarray, trial: np.ndarray, good: np.ndarray, bad: np.ndarray,
+                 max_share: float, log_alpha: float) -> dict[int, int]:
+    """The step from which texts are rejected, by signal number.
 
-    ``good`` and ``bad`` count labelled documents by step. A cutoff is safe
+    Each row of ``levels`` has the steps of all signals; ``trial``, ``good``
+    and ``bad`` count the labelled documents with those steps: good ones that
+    propose cutoffs, good ones that test them, and bad ones. The rule is safe
     if, were its true share of rejected good documents above ``max_share``,
     so few rejections would be seen with a chance of at most alpha.
     """
-    n, n_bad = sum(good), sum(bad)
-    best, gain, rejected, caught = None, 0.0, 0, 0
-    for step in range(STEPS, 0, -1):
-        rejected += good[step]
-        caught += bad[step]
-        if n == 0 or rejected > max_share * n or log_binomial_cdf(rejected, n, max_share) > log_alpha:
-            break
-        now = caught / max(n_bad, 1) - rejected / n
-        if now > gain + 1e-12:
-            best, gain = step, now
-    return best
+    n, n_trial, n_bad = int(good.sum()), max(int(trial.sum()), 1), max(int(bad.sum()), 1)
+    cutoffs: dict[int, int] = {}
+    rejected = np.zeros(len(levels), dtype=bool)
+    while True:
+        best = None
+        for signal in range(levels.shape[1]):
+            column, left = levels[:, signal], ~rejected
+            lost, caught = (np.bincount(column[left], weights=w[left], minlength=STEPS + 1)[::-1].cumsum()[::-1]
+                            for w in (trial, bad))
+            for step in range(STEPS, 0, -1):
+                gain = caught[step] / n_bad - lost[step] / n_trial
+                if gain > 1e-12 and trial[rejected].sum() + lost[step] <= max_share * n_trial:
+                    offer = (-lost[step], gain, step, -signal)
+                    best = offer if best is None else max(best, offer)
+        if best is None:
+            return cutoffs
+        step, signal = best[2], -best[3]
+        rejected = rejected | (levels[:, signal] >= step)
+        hits = int(good[rejected].sum())
+        if n == 0 or hits > max_share * n or log_binomial_cdf(hits, n, max_share) > log_alpha:
+            return cutoffs
+        cutoffs[signal] = step
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false_reject: float = 0.01,
@@ -137,33 +155,37 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false_reject: floa
     and labels of unknown documents are ignored; a document labelled both
     ways counts as bad). The share of good documents rejected by all signals
     together stays below ``max_false_reject`` in every stratum, with
-    probability ``confidence`` over all strata. Only counts by step are
-    shuffled: their number depends on strata and steps, not on documents.
+    probability ``confidence`` over all strata. Only counts of labelled
+    documents with equal steps are shuffled.
     """
     verdict = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
                .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     rows = (measured.filter(~base_failed(F.col("m")))
             .select("doc_id", "stratum", _levels(F.col("m")).alias("levels"))
             .join(verdict, "doc_id"))
-    counts = (rows.select("stratum", "quality", F.explode(F.array(*[
-        F.struct(F.lit(s).alias("signal"), F.col("levels")[s].alias("step")) for s in SIGNALS])).alias("x"))
-        .groupBy("stratum", "x.signal", "x.step")
-        .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")))
+    is_good, proposes = F.col("quality") > 0, F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    counts = rows.groupBy("stratum", *[F.col("levels")[signal].alias(signal) for signal in SIGNALS]).agg(
+        F.count_if(is_good & proposes).alias("n_trial"), F.count_if(is_good & ~proposes).alias("n_good"),
+        F.count_if(~is_good).alias("n_bad"))
     # 1.05 covers the error of the approximate number of strata.
     strata = measured.agg(F.approx_count_distinct("stratum", 0.01)).first()[0]
-    log_alpha = math.log((1 - confidence) / (len(SIGNALS) * max(1.0, 1.05 * strata)))
-    share = max_false_reject / len(SIGNALS)
+    log_alpha = math.log((1 - confidence) / max(1.0, 1.05 * strata))
+
+    needed = log_alpha / math.log1p(-max_false_reject)  # good documents that prove a rule which rejects none
 
     def choose(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        found = {}
-        for signal, part in table.groupby("signal"):
-            by_step = part.set_index("step")[["good", "bad"]].reindex(range(STEPS + 1), fill_value=0)
-            step = safe_cutoff(by_step["good"].tolist(), by_step["bad"].tolist(), share, log_alpha)
-            if step is not None:
-                found[signal] = step
-        return pd.DataFrame({"stratum": [key[0]], "cutoffs": [found]})
-
-    return counts.groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs map<string,int>")
+        names, own = list(SIGNALS), (table["origin"] == key[0]).to_numpy()
+        trial, good, bad = (table[c].to_numpy() for c in ("n_trial", "n_good", "n_bad"))
+        good, bad = np.where(own, good, 0), np.where(own, bad, 0)
+        if good.sum() < needed:
+            good, trial = good + np.where(own, trial, 0), np.where(own, 0, trial)
+        found = safe_cutoffs(table[names].to_numpy(), trial, good, bad, max_false_reject, log_alpha)
+        return pd.DataFrame({"stratum": [key[0]], "cutoffs": [{names[i]: step for i, step in found.items()}]})
+
+    counts = counts.withColumnRenamed("stratum", "origin")
+    targets = rows.select("stratum").distinct()
+    table = counts.join(targets, (F.col("origin") == F.col("stratum")) | (F.col("n_trial") > 0))
+    return table.groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs map<string,int>")
 
 
 def _stratum(docs: DataFrame, column: str) -> Column:
