@@ -20,6 +20,8 @@ from tweetlake.llm.packing import pack_documents
 from tweetlake.llm.personal_data import find_personal_data
 from tweetlake.llm.quality_rules import base_failed, quality_verdicts
 from tweetlake.llm.secret_scan import find_secrets
+from tweetlake.llm.sharding import even_tree, place_documents
+from tweetlake.llm.token_alignment import align_documents
 from tweetlake.llm.token_counts import token_counts
 from tweetlake.llm.vector_search import top_inner_products
 
@@ -108,3 +110,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_verdicts(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return found.select("doc_id", *[f"m.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
                         base_failed(F.col("m")).alias("base_failed"), "kept")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the groups."""
+    return align_documents(table(spark, folder, "documents"), tokenizer_file(RANKS), tokenizer_file(PIECES),
+                           groups_sha256=F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
+
+
+def placed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place on 16 shards, and its shard after a seventeenth has joined."""
+    return place_documents(table(spark, folder, "documents"), even_tree(16), even_tree(17)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
