@@ -82,7 +82,7 @@ class RoundStore:
     the lineage (a lost executor costs at most one round) without computing
     the round twice. Metrics passed to :meth:`write` are observed during that
     same write. Folders a store wrote are removed once a later round
-    replaces them; nothing else is ever removed.
+    replaces them or on request; nothing else is ever removed.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -103,9 +103,13 @@ class RoundStore:
             df = df.observe(observed, *metrics)
         df.write.mode("errorifexists").parquet(path)
         table = self.spark.read.parquet(path)
-        previous = self._owned.get(name)
+        self.drop(name)
         self._owned[name] = path
-        if previous is not None:
-            fs, hadoop_path = _hadoop_fs(self.spark, previous)
-            fs.delete(hadoop_path, True)
         return table, (observed.get if observed is not None else {})
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this store wrote and nothing reads any more."""
+        for name in names:
+            if path := self._owned.pop(name, None):
+                fs, hadoop_path = _hadoop_fs(self.spark, path)
+                fs.delete(hadoop_path, True)
