@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 from tests.llm.texts import ODD_TEXTS, clashing, text
 from tweetlake.llm.common import rank_encoding
@@ -124,3 +125,10 @@ def test_masking(spark):
     df = spark.createDataFrame(rows, "id int, text string")
     assert {r[0]: r[1] for r in df.select("id", mask_secrets(df["text"], RANKS)).collect()} == {
         1: "my [secret] ok", 2: None, 3: "clean é text"}
+
+
+def test_long_groups_of_digits_are_scanned_at_once():
+    encoding = rank_encoding(RANKS)
+    start = time.perf_counter()
+    scan_text("1234-" * 20_000 + "aB1", encoding, 2.0)
+    assert time.perf_counter() - start < 5

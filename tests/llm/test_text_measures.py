@@ -38,6 +38,7 @@ def test_trie_counts_equal_single_words():
     for word in words:
         assert trie.count(word) == plain_pieces(word, scores), word
     assert trie.count(" ".join(words)) == sum(plain_pieces(w, scores) for w in words)
+    assert trie.nodes <= 500 + 257  # also within one text
 
 
 def test_token_counts(spark):

@@ -173,19 +173,26 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false_reject: floa
 
     needed = log_alpha / math.log1p(-max_false_reject)  # good documents that prove a rule which rejects none
 
-    def choose(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        names, own = list(SIGNALS), (table["origin"] == key[0]).to_numpy()
-        trial, good, bad = (table[c].to_numpy() for c in ("n_trial", "n_good", "n_bad"))
-        good, bad = np.where(own, good, 0), np.where(own, bad, 0)
-        if good.sum() < needed:
-            good, trial = good + np.where(own, trial, 0), np.where(own, 0, trial)
-        found = safe_cutoffs(table[names].to_numpy(), trial, good, bad, max_false_reject, log_alpha)
-        return pd.DataFrame({"stratum": [key[0]], "cutoffs": [{names[i]: step for i, step in found.items()}]})
-
-    counts = counts.withColumnRenamed("stratum", "origin")
-    targets = rows.select("stratum").distinct()
-    table = counts.join(targets, (F.col("origin") == F.col("stratum")) | (F.col("n_trial") > 0))
-    return table.groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs map<string,int>")
+    @F.pandas_udf("map<string,int>")
+    def choose(own_rows: pd.Series, all_trials: pd.Series) -> pd.Series:
+        names, out = list(SIGNALS), []
+        for own, trials in zip(own_rows, all_trials):
+            own, trials = (pd.DataFrame(list(rows), columns=[*names, *columns])
+                           for rows, columns in ((own, ("n_trial", "n_good", "n_bad")), (trials, ("n_trial",))))
+            good, trial = own["n_good"], own["n_trial"] * 0
+            if good.sum() < needed:  # proposals come from the other strata alone
+                good, trial = good + own["n_trial"], -own["n_trial"]
+            none = np.zeros(len(trials), dtype=int)
+            found = safe_cutoffs(pd.concat([own[names], trials[names]]).to_numpy(), np.concatenate([trial, trials["n_trial"]]),
+                                 np.concatenate([good, none]), np.concatenate([own["n_bad"], none]), max_false_reject, log_alpha)
+            out.append({names[i]: step for i, step in found.items()})
+        return pd.Series(out, dtype=object)
+
+    levels = [F.col(signal) for signal in SIGNALS]
+    own = counts.groupBy("stratum").agg(F.collect_list(F.struct(*levels, "n_trial", "n_good", "n_bad")).alias("own"))
+    trials = counts.groupBy(*levels).agg(F.sum("n_trial").alias("n_trial")).agg(  # one row
+        F.collect_list(F.struct(*levels, "n_trial")).alias("trials"))
+    return own.crossJoin(F.broadcast(trials)).select("stratum", choose("own", "trials").alias("cutoffs"))
 
 
 def _stratum(docs: DataFrame, column: str) -> Column:

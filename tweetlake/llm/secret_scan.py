@@ -1,11 +1,12 @@
-"""Find credentials in texts: known forms, and random strings of any form.
+"""Find credentials in texts: known forms, and random strings of letters and digits.
 
 Known forms are assignments such as ``password=...``, access key ids and long
 runs of hexadecimal digits. Random strings without a known form are found by
 token efficiency: a byte-pair vocabulary packs words and identifiers into few
 tokens but needs about one token for every one or two characters of a random
 string. Digests, UUIDs and plain identifiers also look irregular, so they are
-excluded first. Words joined to a random string, as in a path or a variable's
+excluded first. Strings of letters alone are not reported, since long words of
+many languages pack as badly. Words joined to a random string, as in a path or a variable's
 name, would hide it, so the parts between marks are tested by themselves too.
 """
 
@@ -31,8 +32,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: UUIDs, hexadecimal digests of any case, and digests named by their algorithm.
 KNOWN = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9A-Fa-f]+|(sha\d+|md5)[-_=].+", re.IGNORECASE)
-#: Identifiers: words, each with at most one short number behind it, joined by marks.
-IDENTIFIER = re.compile(r"[-+/_=]*([A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]+)([0-9]{0,4}[-+/_=]+([A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]+))*[0-9]{0,4}[-+/_=]*")
+#: Identifiers: words, each with at most one short number behind it, joined by marks. Numbers are taken whole,
+#: since a number that could be split in two would double the ways to read every one after it.
+IDENTIFIER = re.compile(r"[-+/_=]*([A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]++)([0-9]{0,4}[-+/_=]+([A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]++))*[0-9]{0,4}[-+/_=]*")
 
 #: UUIDs and digests within a longer string.
 KNOWN_PART = re.compile(r"(?<![0-9A-Za-z])(([0-9A-F]{8}(-[0-9A-F]{4}){3}-[0-9A-F]{12}|[0-9A-F]{20,})(?![0-9A-Za-z])"

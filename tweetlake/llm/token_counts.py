@@ -55,10 +55,11 @@ class PieceTrie:
         self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 10.0
         self.max_nodes = max_nodes
+        self.counts: dict[str, int] = {}
         self.clear()
 
     def clear(self) -> None:
-        self.counts: dict[str, int] = {}
+        self.counts.clear()
         self.root: tuple = (0.0, 0, {})
         self.nodes = 0
 
@@ -83,6 +84,8 @@ class PieceTrie:
 
     def insert(self, word: str) -> int:
         """The number of pieces of ``word`` after the start mark, stored at its end."""
+        if self.nodes > self.max_nodes:
+            self.clear()
         marked = START + word
         node, path = self.root, [self.root]
         kept = len(word) <= 256  # longer words are worked out without storing their nodes
@@ -103,8 +106,6 @@ class PieceTrie:
 
     def count(self, text: str) -> int:
         """The number of pieces of a text's words."""
-        if self.nodes > self.max_nodes:
-            self.clear()
         counts, total = self.counts, 0
         for word in text.split():
             known = counts.get(word)
