@@ -9,7 +9,7 @@ each task before anything moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.functions.columns import archive_hour, key_text, tweet_time, utc_day, utc_hour
@@ -201,6 +201,23 @@ def arrival_delay_counts(recs: DataFrame) -> DataFrame:
     return _count(rows, "delay_hours")
 
 
+def daily_counts(recs: DataFrame) -> DataFrame:
+    """``(kind, day, key, n)``: hashtags, countries and languages by UTC day of arrival, in one pass.
+
+    Each kind follows the rules of its own count; ``day`` is null where the
+    archive's name tells no hour.
+    """
+    def keys(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), key_text(v).alias("key")))
+
+    none = F.array().cast("array<string>")
+    found = F.concat(
+        keys("hashtags", F.when(F.col("has_user"), F.coalesce("hashtags", none)).otherwise(none)),
+        keys("countries", F.when(F.col("has_place"), F.array("country")).otherwise(none)),
+        keys("languages", F.when(F.col("has_lang"), F.array("lang")).otherwise(none)))
+    return _count(recs.select(utc_day(archive_hour("archive")).alias("day"), F.inline(found)), "kind", "day", "key")
+
+
 def user_hashtag_profile(recs: DataFrame, screen_name: str) -> DataFrame:
     """One author's record count, distinct tags and most used tag, in one row.
 

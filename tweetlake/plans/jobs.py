@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tweetlake.functions.columns import tweet_time, utc_day
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
 from tweetlake.operators.ranking import top_count_levels, top_k
 from tweetlake.operators.records import records
 from tweetlake.schema import TWEET_TABLE_SCHEMA
-from tweetlake.sources.counts import write_counts, write_keys
+from tweetlake.sources.counts import split_count_line, write_counts, write_keys
 from tweetlake.sources.lines import read_archive
 from tweetlake.sources.parse import parse_archive
 from tweetlake.sources.tables import read_tweet_table
@@ -149,6 +150,48 @@ def normalized_stats(spark: SparkSession, out: str) -> DataFrame:
         "lines long, tweets long, deletes long, corrupt long, incomplete long").json(f"{out}/stats")
 
 
+def archive_by_day_job(spark: SparkSession, archive: str, out: str) -> None:
+    """The archive filed anew by UTC day of creation, as text files.
+
+    Every line is parsed once and written once, without carriage returns at
+    its end: below ``<out>/kind=lines`` in one folder per day, with one more
+    for notices and records without a readable day, and corrupt lines below
+    ``<out>/kind=corrupt``. Any count job can then read single days.
+    """
+    parsed = parse_archive(read_archive(spark, archive, line_numbers=False), leaves=("created_at",))
+    day = F.when(~F.col("is_delete"), utc_day(tweet_time("created_at")))
+    filed = parsed.select(F.when(F.col("is_corrupt"), "corrupt").otherwise("lines").alias("kind"), day.alias("day"),
+                          F.regexp_replace("value", r"\r+\z", "").alias("value"))
+    filed.write.mode("errorifexists").partitionBy("kind", "day").text(out)
+
+
+def lines_by_day(spark: SparkSession, out: str) -> DataFrame:
+    """``(day, value)``: the sound lines written by :func:`archive_by_day_job`."""
+    schema = "value string, kind string, day date"
+    return (spark.read.schema(schema).option("lineSep", "\n").text(out).filter(F.col("kind") == "lines").select("day", "value"))
+
+
+def daily_count_files_job(spark: SparkSession, archive: str, out: str) -> None:
+    """Hashtags, countries and languages counted per day of arrival, in one reading of the archive.
+
+    Writes one sorted ``key<TAB>count`` file per kind and day, in the folder
+    ``<out>/kind=<kind>/day=<day>``, so that totals for any period are sums of
+    small files. Lines of files without an arrival hour in their name have a
+    folder of their own.
+    """
+    counts = C.daily_counts(_records(spark, archive, leaves=("lang",)))
+    lines = (counts.repartition("kind", "day").sortWithinPartitions("kind", "day", "key")
+             .select("kind", "day", F.concat("key", F.lit("\t"), F.col("n").cast("string")).alias("value")))
+    lines.write.mode("errorifexists").partitionBy("kind", "day").text(out)
+
+
+def daily_count_files(spark: SparkSession, out: str) -> DataFrame:
+    """``(kind, day, key, n)`` from the files of :func:`daily_count_files_job`."""
+    key, n = split_count_line(F.col("value"))
+    return (spark.read.schema("value string, kind string, day date").option("lineSep", "\n").text(out)
+            .select("kind", "day", key.alias("key"), n.alias("n")))
+
+
 JOBS = {
     "country_counts": country_counts_job,
     "language_counts": language_counts_job,
@@ -161,6 +204,8 @@ JOBS = {
     "top_count_levels": top_count_levels_job,
     "top_hashtags_from_table": top_hashtags_from_table_job,
     "normalize_archive": normalize_archive_job,
+    "archive_by_day": archive_by_day_job,
+    "daily_count_files": daily_count_files_job,
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlake.operators import activity as A
+from tweetlake.operators import copies as CP
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
 from tweetlake.operators import learn as L
@@ -382,6 +383,25 @@ def incremental_ingest_with_restart(spark: SparkSession, data_dir: str) -> DataF
     return jobs.ingested_tweets(spark, out)
 
 
+def archive_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound archive line with its UTC day of creation, filed by day."""
+    out = fresh_dir(spark, "archive_by_day")
+    jobs.archive_by_day_job(spark, table_path(data_dir, ARCHIVE), out)
+    return jobs.lines_by_day(spark, out)
+
+
+def daily_count_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags, countries and languages per day of arrival, read back from their count files."""
+    out = fresh_dir(spark, "daily_count_files")
+    jobs.daily_count_files_job(spark, table_path(data_dir, ARCHIVE), out)
+    return jobs.daily_count_files(spark, out)
+
+
+def copied_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweets of different accounts that carry nearly the same text, by group."""
+    return CP.copied_text_groups(parsed_talk(spark, data_dir, extras=("retweeted_status",)))
+
+
 # Learned models ---------------------------------------------------------
 
 def _tweets_with_text(spark: SparkSession, data_dir: str) -> DataFrame:

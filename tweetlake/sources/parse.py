@@ -26,8 +26,10 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 # A line is parsed as the only element of a list with the line's length behind
 # it. Text after the object, or a second object, then breaks the list, or the
-# length is missing.
+# length is missing. Only a line that closes the list itself can add keys of its
+# own beside it, or give the list again.
 BEFORE, BETWEEN, AFTER = '{"items":[', '],"length":', '}'
+LIST_END = r"\}\s*\]\s*,"
 
 
 def _has_top_level_key(value: Column, key: str) -> Column:
@@ -70,7 +72,8 @@ def parse_archive(lines: DataFrame, strict: bool = False,
     keep = [c for c in lines.columns]
     wrapped = F.concat(F.lit(BEFORE), value, F.lit(BETWEEN), F.length(value).cast("string"), F.lit(AFTER))
     one_object = (F.col(CORRUPT_COLUMN).isNull() & (F.size("items") == 1)
-                  & F.get("items", F.lit(0)).isNotNull() & (F.col("length") == F.length(value)))
+                  & F.get("items", F.lit(0)).isNotNull() & (F.col("length") == F.length(value))
+                  & (~value.rlike(LIST_END) | (F.size(F.json_object_keys(wrapped)) == 2)))
     parsed = (lines.select(*keep, F.inline(F.array(F.from_json(wrapped, schema, JSON_OPTIONS))))
               .select(*keep, (~F.coalesce(one_object, F.lit(False))).alias("is_corrupt"),
                       F.get("items", F.lit(0)).alias("record"))
