@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import ctypes
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,17 @@ def token_ids(encoding, text: str) -> list[int]:
     return encoding.encode(text, allowed_special="all")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps Python workers for later tasks. Without this, each goes on
+    holding what its largest batch took.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
 def word_count(text: Column) -> Column:
     """The number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -22,11 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetlake.llm.common import rank_encoding, token_ids
+from tweetlake.llm.common import rank_encoding, release_memory, token_ids
 from tweetlake.session import RoundStore
 
 #: Tokens that a task holds before it packs them.
-BUFFER = 4_000_000
+BUFFER = 1_000_000
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -75,6 +75,7 @@ def _pack_task(ranks_path: str, end_id: int, capacity: int):
             [pa.array(column, type=field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()  # of the tasks that this worker ran before
         encoding = rank_encoding(ranks_path)
         number = TaskContext.get().partitionId() << 36
         pieces, held, schema = [], 0, None
@@ -92,6 +93,8 @@ def _pack_task(ranks_path: str, end_id: int, capacity: int):
                     pieces, held = [], 0
         if pieces:
             yield packed(pieces, number, schema)[1]
+        pieces = None
+        release_memory()
 
     return run
 
