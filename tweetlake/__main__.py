@@ -3,8 +3,8 @@
 Jobs: country_counts, language_counts, user_tweet_count <screen_name>,
 user_hashtag_counts <screen_name>, hashtag_counts, hashtag_frequency <tag>,
 hashtag_users <tag>, top_hashtags [k], top_count_levels [k], top_hashtags_from_table [k],
-normalize_archive, archive_by_day, daily_count_files, merge_archive [base table] (the output is a versioned
-tweet table; the base seeds its first version), ingest_files [files per run]
+normalize_archive, archive_by_day, daily_count_files, clean_archives [second archive],
+merge_archive [base table] (the output is a versioned tweet table; the base seeds its first version), ingest_files [files per run]
 (ingests every unfinished file, resuming after a stop). The exit code is 0
 only on success.
 """

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tweetlake.functions.columns import tweet_time, utc_day
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
+from tweetlake.operators.archives import clean_records
 from tweetlake.operators.ranking import top_count_levels, top_k
 from tweetlake.operators.records import records
 from tweetlake.schema import TWEET_TABLE_SCHEMA
@@ -192,6 +193,24 @@ def daily_count_files(spark: SparkSession, out: str) -> DataFrame:
             .select("kind", "day", key.alias("key"), n.alias("n")))
 
 
+def clean_archives_job(spark: SparkSession, archive: str, out: str, other: str | None = None) -> DataFrame:
+    """One archive from one or two: each tweet once, and no deleted tweet or retweet of one.
+
+    Writes the records as text below ``<out>/kind=records``, in one file per
+    archive name, and the delete notices below ``<out>/kind=notices``, to be
+    applied to later archives. Returns the records with their line numbers.
+    """
+    parsed = [parse_archive(read_archive(spark, path), extras=("delete", "retweeted_status"), leaves=("id",))
+              for path in (archive, other) if path is not None]
+    kept = clean_records(parsed)
+    filed = kept.withColumn("kind", F.lit("records"))
+    for lines in parsed:
+        filed = filed.unionByName(lines.filter("is_delete").select("archive", "line_no", "value", F.lit("notices").alias("kind")))
+    (filed.repartition("kind", "archive").sortWithinPartitions("kind", "archive", "line_no").select("kind", "archive", "value")
+     .write.mode("errorifexists").partitionBy("kind", "archive").text(out))
+    return kept
+
+
 JOBS = {
     "country_counts": country_counts_job,
     "language_counts": language_counts_job,
@@ -206,6 +225,7 @@ JOBS = {
     "normalize_archive": normalize_archive_job,
     "archive_by_day": archive_by_day_job,
     "daily_count_files": daily_count_files_job,
+    "clean_archives": clean_archives_job,
 }
 
 
@@ -219,22 +239,24 @@ def incremental_ingest(spark: SparkSession, archive: str, out: str,
     (``quarantine``), line counts per file and class (``file_stats``) and
     the names of the files done (``files``). A stop at any point loses at
     most the uncommitted run, which the next call redoes from the first
-    unfinished file; committed files are never read again. Returns the
-    number of files ingested by this call.
+    unfinished file; committed files are never ingested again. Only the names
+    of one run's files reach the driver. Returns the number of files ingested
+    by this call.
     """
     from tweetlake.streaming.publish import EpochTables
 
     tables = EpochTables(out)
     lines = read_archive(spark, archive)
-    names = [r[0] for r in lines.select("archive").distinct().orderBy("archive").collect()]
-    done_table = tables.read(spark, "files", "archive string")
-    done = set() if done_table is None else {r[0] for r in done_table.collect()}
-    pending = [name for name in names if name not in done]
+    names = lines.select("archive").distinct()
     committed = tables.committed(spark)
     epoch = (max(committed) + 1) if committed else 0
     ingested = runs = 0
-    while pending and (max_runs is None or runs < max_runs):
-        batch, pending = pending[:files_per_run], pending[files_per_run:]
+    while max_runs is None or runs < max_runs:
+        done = tables.read(spark, "files", "archive string")
+        pending = names if done is None else names.join(done, "archive", "left_anti")
+        batch = [r[0] for r in pending.orderBy("archive").limit(files_per_run).collect()]
+        if not batch:
+            break
         chosen = lines.filter(F.col("archive").isin(batch))
         classified = ingest.classify_lines(parse_archive(chosen)).persist()
         try:

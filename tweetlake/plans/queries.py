@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlake.operators import activity as A
+from tweetlake.operators import archives as AR
 from tweetlake.operators import copies as CP
 from tweetlake.operators import counts as C
 from tweetlake.operators import ingest
@@ -27,6 +28,7 @@ from tweetlake.plans import jobs
 from tweetlake.plans.inputs import (
     ARCHIVE,
     STORED,
+    TALK,
     archive_lines,
     archive_records,
     parsed_archive,
@@ -397,6 +399,16 @@ def daily_count_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_count_files(spark, out)
 
 
+def clean_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of both archives as one: each tweet once, without deleted tweets and their retweets."""
+    return jobs.clean_archives_job(spark, table_path(data_dir, ARCHIVE), fresh_dir(spark, "clean_archives"), table_path(data_dir, TALK))
+
+
+def archive_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the archive's JSON with its kinds of value and the lines that have it."""
+    return AR.field_report(archive_lines(spark, data_dir))
+
+
 def copied_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets of different accounts that carry nearly the same text, by group."""
     return CP.copied_text_groups(parsed_talk(spark, data_dir, extras=("retweeted_status",)))
