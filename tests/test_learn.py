@@ -5,6 +5,8 @@ All sentences and tags below are made up for the tests.
 
 import random
 
+import pytest
+
 from tweetlake.operators import learn as L
 
 ENGLISH = "the weather is nice and the children walk to the river with their friends".split()
@@ -49,14 +51,33 @@ def test_suggestions_follow_word_tag_links(spark):
     assert right >= 0.9 * len(held)
 
 
-def test_topics_separate_vocabularies(spark):
-    rng = random.Random(9)
-    docs = []
+def test_rare_tags_and_common_words_are_suggested(spark):
+    rows = [("every tweet here", ["common"])] * 30 + [("every zebra", ["once"])]
+    assoc = L.tag_associations(spark.createDataFrame(rows, "text string, hashtags array<string>"))
+    untagged = spark.createDataFrame([(1, "a zebra"), (2, "every day"), (3, "unseen"), (4, None)], "tweet_id int, text string")
+    got = {(r.tweet_id, r["rank"]): r.hashtag for r in L.suggest_hashtags(untagged, assoc, "tweet_id").collect()}
+    assert got[1, 1] == "once" and {got[2, 1], got[2, 2]} == {"common", "once"}
+    assert {tweet for tweet, _ in got} == {1, 2}
+    assert L.tag_associations(spark.createDataFrame([], "text string, hashtags array<string>")).count() == 0
+
+
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_topics_separate_vocabularies(spark, seed):
+    rng = random.Random(seed)
+    docs = [("", []), (None, None)]
     for tag, vocab in (("sport", ["ball", "goal", "match", "team", "score"]),
                        ("food", ["bread", "cheese", "soup", "salad", "cake"])):
-        for _ in range(80):
-            docs.append((" ".join(rng.choice(vocab) for _ in range(10)), [tag]))
+        for i in range(80):
+            docs.append((" ".join(rng.choice(vocab) for _ in range(10)), [tag] if i else [tag, f"once-{tag}", None]))
     df = spark.createDataFrame(docs, "text string, hashtags array<string>")
-    result = L.topic_clusters(df, k=2, max_iter=30, min_df=1.0, top=1).collect()
-    assert sorted(r.hashtag for r in result) == ["food", "sport"]
-    assert sum(r.tweets for r in result) == 160
+    result = L.topic_clusters(df, k=2, seed=seed).collect()
+    topics = {tuple(r.hashtag for r in sorted(result, key=lambda r: r["rank"]) if r.topic == topic) for topic in (0, 1)}
+    assert topics == {("sport", "once-sport"), ("food", "once-food")}  # rare tags are counted too
+    assert {(r["rank"], r.weight, r.tweets) for r in result} == {(1, 1.0, 80), (2, 1 / 80, 80)}
+
+
+def test_topics_of_few_tweets(spark):
+    rows = [("a single tweet", ["tag"])] * 2 + [("another one", ["other"])]
+    for n, tags in ((0, []), (2, ["tag"]), (3, ["other", "tag"])):
+        few = spark.createDataFrame(rows[:n], "text string, hashtags array<string>")
+        assert sorted(r.hashtag for r in L.topic_clusters(few).collect()) == tags

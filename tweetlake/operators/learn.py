@@ -2,17 +2,17 @@
 
 All three learn with distributed Spark jobs: Naive Bayes and the tag
 association counts are sums per (label, feature) with partial aggregation,
-and LDA uses Spark ML's online variational optimiser. What reaches the
-driver is a model whose size is fixed by its parameters (classes x hashed
-features, topics x vocabulary), never the data.
+and topics come from Spark ML's k-means. What reaches the driver is a model
+whose size is fixed by its parameters (classes or topics x hashed features),
+never the data.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,40 +83,31 @@ def known_language(rows: DataFrame) -> DataFrame:
 
 # Hashtag suggestion -----------------------------------------------------------
 
-def tag_associations(tagged: DataFrame, max_word_share: float = 0.5,
-                     min_support: int = 2, smoothing: float = 1.0) -> DataFrame:
-    """``(word, hashtag, score)``: how much a word raises the odds of a tag.
+def tag_associations(tagged: DataFrame, per_word: int = 20, smoothing: float = 1.0) -> DataFrame:
+    """``(word, tags)``: for each word the ``per_word`` tags it speaks for most, as ``(hashtag, score)``.
 
     ``tagged`` has ``text`` and a non-empty ``hashtags`` array. The score is
     the log lift ``log P(tag | word) - log P(tag)``, with ``P(tag | word)``
-    smoothed; only pairs seen in ``min_support`` tweets and with a positive
-    lift are kept. Words in more than ``max_word_share`` of the tagged
-    tweets carry no information about any tag and are dropped, which keeps
-    the association table free of a word linked to every tag.
+    smoothed. Every word and every tag counts, however common or rare; the
+    smoothing keeps the score of pairs seen once low. As a word has at most
+    ``per_word`` tags, common words cannot link each tweet with every tag.
     """
-    docs = tagged.select(words(F.col("text")).alias("words"),
-                         F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull())).alias("tags"))
-    docs = docs.filter(F.size("tags") > 0)
-    stats = docs.agg(F.count(F.lit(1)).alias("n")).first()
-    n_docs = stats["n"]
-    if n_docs == 0:
-        return docs.sparkSession.createDataFrame([], "word string, hashtag string, score double")
-    word_df = (docs.select(F.explode("words").alias("word")).groupBy("word")
-               .agg(F.count(F.lit(1)).alias("n_w"))
-               .filter(F.col("n_w") <= F.lit(max_word_share * n_docs)))
-    tag_df = (docs.select(F.explode("tags").alias("hashtag")).groupBy("hashtag")
-              .agg(F.count(F.lit(1)).alias("n_t")))
+    docs, stats = RoundStore(tagged.sparkSession, "tag_associations").write(
+        tagged.select(words(F.col("text")).alias("words"),
+                      F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull())).alias("tags")).filter(F.size("tags") > 0),
+        "tagged", [F.count(F.lit(1)).alias("n")])
+    word_df = docs.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_w"))
+    tag_df = docs.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_t"))
     n_tags = tag_df.count()
     pairs = (docs.select(F.explode("words").alias("word"), "tags")
              .select("word", F.explode("tags").alias("hashtag"))
-             .groupBy("word", "hashtag").agg(F.count(F.lit(1)).alias("n_wt"))
-             .filter(F.col("n_wt") >= min_support))
+             .groupBy("word", "hashtag").agg(F.count(F.lit(1)).alias("n_wt")))
     lift = (F.log((F.col("n_wt") + smoothing) / (F.col("n_w") + smoothing * n_tags))
-            - F.log(F.col("n_t") / F.lit(float(n_docs))))
-    scored = (pairs.join(word_df, "word").join(tag_df, "hashtag")
-              .select("word", "hashtag", lift.alias("score"))
-              .filter(F.col("score") > 0))
-    return scored
+            - F.log(F.col("n_t") / F.lit(float(stats["n"] or 1))))
+    order = Window.partitionBy("word").orderBy(F.col("score").desc(), F.col("hashtag"))
+    return (pairs.join(word_df, "word").join(tag_df, "hashtag").select("word", "hashtag", lift.alias("score"))
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_word)
+            .groupBy("word").agg(F.collect_list(F.struct("hashtag", "score")).alias("tags")))
 
 
 def suggest_hashtags(untagged: DataFrame, associations: DataFrame, key: str,
@@ -125,10 +116,11 @@ def suggest_hashtags(untagged: DataFrame, associations: DataFrame, key: str,
 
     A tweet's score for a tag sums the associations of its words with the
     tag. Scores are summed per (tweet, tag) before ranking, and the ranking
-    window sorts only one tweet's candidate tags.
+    window sorts only one tweet's candidate tags. A tweet none of whose words
+    occurs in a tagged tweet has no row.
     """
     tweet_words = untagged.select(key, F.explode(words(F.col("text"))).alias("word"))
-    scores = (tweet_words.join(associations, "word")
+    scores = (tweet_words.join(associations, "word").select(key, F.inline("tags"))
               .groupBy(key, "hashtag").agg(F.sum("score").alias("score")))
     order = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("hashtag"))
     return (scores.withColumn("rank", F.row_number().over(order))
@@ -138,48 +130,41 @@ def suggest_hashtags(untagged: DataFrame, associations: DataFrame, key: str,
 
 # Topics --------------------------------------------------------------------
 
-def topic_clusters(docs: DataFrame, k: int = 8, max_iter: int = 20, vocab_size: int = 1 << 14,
-                   min_df: float = 3.0, top: int = 10, seed: int = 7) -> DataFrame:
+def _nearest_topic(bags: DataFrame, k: int, max_iter: int, num_features: int, seed: int) -> DataFrame:
+    """``bags`` with the ``topic`` that k-means finds for their ``tokens``."""
+    return Pipeline(stages=[
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=num_features),
+        IDF(inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        # Vectors are sparse, and only the row solver takes fewer different ones than topics.
+        KMeans(k=k, maxIter=max_iter, seed=seed, predictionCol="topic", solver="row"),
+    ]).fit(bags).transform(bags)
+
+
+def topic_clusters(docs: DataFrame, k: int = 8, max_iter: int = 20, num_features: int = 1 << 14,
+                   top: int = 10, seed: int = 7) -> DataFrame:
     """``(topic, rank, hashtag, weight, tweets)``: each topic's leading hashtags.
 
-    ``docs`` has ``text`` and ``hashtags``. Each tweet becomes a bag of its
-    words and its tags (written ``#tag``); LDA finds ``k`` topics; a tweet
-    belongs to its most likely topic (``tweets`` counts them), and a topic's
-    leading hashtags are the tag terms with the highest topic weight.
+    ``docs`` has ``text`` and ``hashtags``. Each tweet becomes a vector of
+    its hashed words and tags (written ``#tag``), rare ones weighing more, and
+    k-means finds ``k`` topics; ``tweets`` counts those of a topic. Every
+    hashtag is then counted in every topic: ``weight`` is the share of the
+    topic's tweets that carry it. Tweets without words and tags are left out.
     """
-    tokens = F.concat(words(F.col("text")),
-                      F.transform(F.filter(F.coalesce("hashtags", F.array().cast("array<string>")),
-                                           lambda t: t.isNotNull()),
-                                  lambda t: F.concat(F.lit("#"), t)))
-    bags = docs.select(tokens.alias("tokens")).filter(F.size("tokens") > 0)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features",
-                                 vocabSize=vocab_size, minDF=min_df).fit(bags)
-    counted = vectorizer.transform(bags).persist()
-    try:
-        lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0,
-                  featuresCol="features").fit(counted)
-        spark = docs.sparkSession
-        vocabulary = spark.createDataFrame(list(enumerate(vectorizer.vocabulary)),
-                                           "term_index int, term string")
-        terms = (lda.describeTopics(maxTermsPerTopic=len(vectorizer.vocabulary))
-                 .select("topic", F.arrays_zip("termIndices", "termWeights").alias("t"))
-                 .select("topic", F.explode("t").alias("t"))
-                 .select("topic", F.col("t.termIndices").alias("term_index"),
-                         F.col("t.termWeights").alias("weight")))
-        tags = (terms.join(F.broadcast(vocabulary), "term_index")
-                .filter(F.col("term").startswith("#"))
-                .select("topic", F.substring("term", 2, 1 << 20).alias("hashtag"), "weight"))
-        order = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("hashtag"))
-        leading = (tags.withColumn("rank", F.row_number().over(order))
-                   .filter(F.col("rank") <= top))
-        dist = vector_to_array(F.col("topicDistribution"))
-        sizes = (lda.transform(counted)
-                 .select((F.array_position(dist, F.array_max(dist)) - 1).cast("int").alias("topic"))
-                 .groupBy("topic").agg(F.count(F.lit(1)).alias("tweets")))
-        result = (leading.join(sizes, "topic", "left")
-                  .select(F.col("topic").cast("int"), F.col("rank").cast("int"), "hashtag",
-                          "weight", F.coalesce("tweets", F.lit(0)).alias("tweets")))
-        written, _ = RoundStore(spark, "topics").write(result, "leading_hashtags")
-        return written
-    finally:
-        counted.unpersist()
+    tags = F.array_distinct(F.filter(F.coalesce("hashtags", F.array().cast("array<string>")), lambda t: t.isNotNull()))
+    marked = F.transform(tags, lambda t: F.concat(F.lit("#"), t))
+    store = RoundStore(docs.sparkSession, "topics")
+    bags, stats = store.write(
+        docs.select(tags.alias("tags"), F.concat(words(F.coalesce("text", F.lit(""))), marked).alias("tokens"))
+        .filter(F.size("tokens") > 0), "bags", [f(F.xxhash64(F.array_sort("tokens"))).alias(f.__name__) for f in (F.min, F.max)])
+    if stats["min"] == stats["max"]:  # no two tweets differ
+        placed = bags.select(F.lit(0).alias("topic"), "tags")
+    else:
+        placed, _ = store.write(_nearest_topic(bags, k, max_iter, num_features, seed).select("topic", "tags"), "placed")
+    sizes = placed.groupBy("topic").agg(F.count(F.lit(1)).alias("tweets"))  # at most k rows
+    counts = (placed.select("topic", F.explode("tags").alias("hashtag"))
+              .groupBy("topic", "hashtag").agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("topic").orderBy(F.col("n").desc(), F.col("hashtag"))
+    return (counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .join(F.broadcast(sizes), "topic")
+            .select("topic", "rank", "hashtag", (F.col("n") / F.col("tweets")).alias("weight"), "tweets"))

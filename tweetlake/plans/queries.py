@@ -447,5 +447,5 @@ def hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LDA topics of tweets by words and hashtags, with each topic's leading tags."""
+    """Topics of tweets by words and hashtags, with each topic's leading tags."""
     return L.topic_clusters(_tweets_with_text(spark, data_dir))
