@@ -72,7 +72,7 @@ def retweet_pagerank(recs_with_retweets: DataFrame, damping: float = 0.85) -> Da
     return ranks.select(F.col("vertex").alias("screen_name"), "rank")
 
 
-def user_communities(recs: DataFrame, max_rounds: int = 20) -> DataFrame:
+def user_communities(recs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(screen_name, community, size)``: communities of the account graph.
 
     The graph joins an author to every account they mention or retweet,
