@@ -26,7 +26,7 @@ from tweetlake.llm.common import rank_encoding, release_memory, token_ids
 from tweetlake.session import RoundStore
 
 #: Tokens that a task holds before it packs them.
-BUFFER = 1_000_000
+BUFFER = 4_000_000
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
