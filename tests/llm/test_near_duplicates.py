@@ -4,8 +4,10 @@ import tracemalloc
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, clashing, text
-from tweetlake.llm.near_duplicates import (drop_near_duplicates, edit_distance_within, near_duplicates,
-                                           order_sketch, run_hashes, similar, told_by_anchors, word_hashes)
+from tweetlake.llm import near_duplicates as module
+from tweetlake.llm.near_duplicates import (drop_near_duplicates, edit_distance_within, near_duplicates, order_sketch,
+                                           run_hashes, similar, text_links, told_by_anchors, word_hashes)
+from tweetlake.session import RoundStore
 
 
 def plain_distance(a, b):
@@ -193,3 +195,17 @@ def test_large_groups_of_several_classes(spark):
         rows += [(100 * i + copy, " ".join(replaced(copy, words, 0.02))) for copy in range(60)]
     classes = class_of(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
     assert classes == {i: i // 100 * 100 for i, _ in rows}
+
+
+@pytest.mark.parametrize("block_words", [1 << 20, 500])
+def test_no_link_of_a_large_group_is_lost(spark, monkeypatch, block_words):
+    # All texts share one key. Each resembles only the one before and the one after it.
+    monkeypatch.setattr(module, "BLOCK_WORDS", block_words)
+    words, rows = list(range(100)), []
+    for i in range(40):
+        body = b"".join((w % 65536).to_bytes(2, "little") for w in words)
+        rows.append((i, f"text {i:02}", (i << 20) + 100, bytearray(body), [7]))
+        words = words[10:] + list(range(1000 + 10 * i, 1010 + 10 * i))
+    sketches = spark.createDataFrame(rows, "doc_id long, digest string, text_tag long, body binary, keys array<long>")
+    links = {tuple(sorted(r)) for r in text_links(sketches, RoundStore(spark, "test"), 0.8).collect()}
+    assert links == {(f"text {i:02}", f"text {i + 1:02}") for i in range(39)}

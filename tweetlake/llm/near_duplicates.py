@@ -7,15 +7,14 @@ occur again are told from the first. Two texts agree on such a pair more often
 the fewer edits turn one into the other. A banded alignment of the words of
 texts that agree somewhere decides.
 
-Exact copies are collapsed first. All texts that have a pair of runs in common
-are compared with the first of them; those found similar to it need no further
-link to each other. In small groups the others are then compared with every
-text. In large ones, which stem from templates and common passages, the others
-are told apart by combinations of two, four and eight such common pairs, and go
-through the same again. Groups that stay large even so are taken up again
-without the texts found similar, until they are small or hardly shrink. Texts
-that share only a template and are not similar by it end there: where two of
-them are, they share more, and their other pairs of runs tell.
+Exact copies are collapsed first. Texts that have a pair of runs in common form
+a group. Each text is compared with one other to begin with: of the first texts
+of its groups, the one that it meets most often. What is found similar is one
+class from there on, and texts of one class need no further link. All other
+pairs of a group are still compared, whatever its size. Small groups are listed
+pair by pair. Large ones, which stem from templates and common passages, are cut
+into blocks, and a task compares two blocks: it leaves out pairs whose words
+alone rule a match out, and those that its own links have joined by then.
 
 Links join into classes as connected components.
 """
@@ -24,7 +23,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -39,13 +38,12 @@ from tweetlake.session import RoundStore
 RUN = 3
 #: Hash functions. Of two texts of 50 words or more with 19% of the words edited, over 99% agree on a pair of runs.
 HASHES = 48
-#: Texts of a group that are all compared with each other.
+#: Texts of a group up to which its pairs are listed one by one.
 SMALL_GROUP = 16
-#: Combinations of common pairs of runs drawn of a text, and the most pairs in one.
-COMBINATIONS = 16
-WIDEST = 8
-#: The least share of a large group that must be found similar to go on with its rest.
-PROGRESS = 0.1
+#: Words that a block of a large group holds, about.
+BLOCK_WORDS = 1 << 20
+#: Texts in large groups that a task takes, as long as the shuffle partitions suffice.
+MEMBERS_PER_TASK = 500
 
 #: The greatest number of words that a text's tag can hold.
 LONGEST = (1 << 20) - 1
@@ -126,18 +124,6 @@ def order_sketch(words: np.ndarray) -> np.ndarray:
     return mixed(mixed(runs[first] + FACTORS) + runs[second])
 
 
-def combined_runs(runs: np.ndarray, width: int) -> np.ndarray:
-    """One number per combination: the ``width`` runs that come first in an order of its own."""
-    if len(runs) < width:
-        return runs[:0]
-    seeds = mixed(np.arange(1, COMBINATIONS + 1, dtype=np.uint64) * STEP + np.uint64(width))
-    ranks = np.sort(mixed(runs[None, :] ^ seeds[:, None]), axis=1)[:, :width]
-    keys = seeds.copy()
-    for i in range(width):
-        keys = mixed(keys + ranks[:, i])
-    return keys
-
-
 def edit_distance_within(a: list, b: list, limit: int) -> int | None:
     """The edit distance of two sequences, or None if it exceeds ``limit``.
 
@@ -235,48 +221,107 @@ def sketches_of(text: Column) -> Column:
     """
     @F.pandas_udf("words int, body binary, keys array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        words = [word_hashes(t) for t in texts]
-        return pd.DataFrame({"words": pd.Series(map(len, words), dtype="int32"),
-                             "body": pd.Series([w.astype(np.uint16).tobytes() for w in words], dtype=object),
-                             "keys": pd.Series([order_sketch(w).view(np.int64) for w in words], dtype=object)})
+        found = []
+        for t in texts:  # one by one, as the hashes of a batch take more memory than its texts
+            words = word_hashes(t)
+            found.append((len(words), words.astype(np.uint16).tobytes(), order_sketch(words).view(np.int64)))
+        words, bodies, keys = zip(*found) if found else ((), (), ())
+        return pd.DataFrame({"words": pd.Series(words, dtype="int32"), "body": pd.Series(bodies, dtype=object),
+                             "keys": pd.Series(keys, dtype=object)})
 
     return sketch(text)
 
 
-def combinations_of(runs: Column, width: int) -> Column:
-    """``combined_runs`` over a column of runs."""
-    @F.pandas_udf("array<long>")
-    def combine(lists: pd.Series) -> pd.Series:
-        return pd.Series([combined_runs(np.asarray(x, dtype=np.int64).view(np.uint64), width).view(np.int64) for x in lists],
-                         dtype=object)
+def similar_bodies(min_similarity: float):
+    """``similar`` as a function of two bodies, as from ``sketches_of``."""
+    neighbours = lru_cache(maxsize=256)(lambda raw: run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), 2))
 
-    return combine(runs)
+    def check(x: bytes, y: bytes) -> bool:
+        told = told_by_anchors(neighbours(x), neighbours(y), min_similarity)
+        return similar(*[np.frombuffer(raw, dtype=np.uint16).tolist() for raw in (x, y)], min_similarity) if told is None else told
+
+    return check
 
 
 def similar_words(left: Column, right: Column, min_similarity: float) -> Column:
     """``similar`` over two columns of bodies, as from ``sketches_of``."""
     @F.pandas_udf("boolean")
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
-        neighbours = lru_cache(maxsize=256)(lambda raw: run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), 2))
-        found = []
-        for x, y in zip(a, b):
-            told = told_by_anchors(neighbours(x), neighbours(y), min_similarity)
-            found.append(similar(*[np.frombuffer(raw, dtype=np.uint16).tolist() for raw in (x, y)], min_similarity)
-                         if told is None else told)
-        return pd.Series(found, dtype=bool)
+        return pd.Series(list(map(similar_bodies(min_similarity), a, b)), dtype=bool)
 
     return check(left, right)
 
 
+def word_bits(bodies: list[bytes]) -> np.ndarray:
+    """A row of bits per body, one set for each word; the n-th of equal words has its own.
+
+    Bits that one row has and another lacks are at most the words to edit.
+    """
+    width = 1 << max(6, (8 * sum(map(len, bodies)) // (2 * len(bodies))).bit_length())
+    bits = np.zeros((len(bodies), width), dtype=bool)
+    for row, raw in zip(bits, bodies):
+        row[mixed(run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), 1)) % np.uint64(width)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def links_between(texts: pd.DataFrame, min_similarity: float) -> list[tuple[int, int]]:
+    """Positions of similar texts of different classes, as many as join all that such pairs can join.
+
+    ``texts`` has ``body``, ``class`` and ``part``, and the two parts, ``low``
+    and ``high``, to compare.
+    """
+    sizes = texts["body"].map(len).to_numpy() // 2
+    order = np.argsort(sizes, kind="stable")
+    sizes, bodies = sizes[order], texts["body"].to_numpy()[order]
+    classes, parts = pd.factorize(texts["class"])[0][order], texts["part"].to_numpy()[order]
+    across = texts["low"].iloc[0] != texts["high"].iloc[0]
+    bits, check, links = np.ascontiguousarray(word_bits(list(bodies)).T), similar_bodies(min_similarity), []
+    ones = np.bitwise_count(bits).sum(axis=0, dtype=np.int32)
+    for i, size in enumerate(sizes):  # with the texts before it, which are no longer
+        limit = int((1 - min_similarity) * size + 1e-9)
+        start = np.searchsorted(sizes, size - limit)
+        shared = np.bitwise_count(bits[:, start:i] & bits[:, i:i + 1]).sum(axis=0, dtype=np.int32)
+        near = ((np.maximum(ones[start:i], ones[i]) - shared <= limit) & (classes[start:i] != classes[i])
+                & ((parts[start:i] != parts[i]) | (not across)))
+        for j in start + np.flatnonzero(near):
+            if classes[i] != classes[j] and check(bodies[i], bodies[j]):
+                links.append((int(order[i]), int(order[j])))
+                classes[classes == classes[j]] = classes[i]
+    return links
+
+
 def pairs_within(groups: DataFrame) -> DataFrame:
-    """``(a, b)``: the pairs of texts of small groups, but for two texts that are both ``linked``.
+    """``(a, b)``: the pairs of texts of small groups that are of different classes.
+
+    ``groups`` has ``key``, ``text`` and ``class``.
+    """
+    members = groups.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("text", "class"))).alias("texts")).select("texts").distinct()
+    others = F.filter(F.slice("texts", F.col("at") + 2, SMALL_GROUP), lambda y: y["class"] != F.col("x.class"))
+    return (members.select(F.posexplode("texts").alias("at", "x"), "texts")
+            .select(F.col("x.text").alias("a"), F.explode(others["text"]).alias("b")))
+
+
+def links_within(groups: DataFrame, sketches: DataFrame, members: int, min_similarity: float) -> DataFrame:
+    """``(src_digest, dst_digest)``: links between the classes of large groups, found block by block.
 
-    ``groups`` has ``key``, ``text`` and ``linked``: whether the text is the group's first or similar to it.
+    ``groups`` has ``key``, ``text`` and ``class``, in ``members`` rows.
     """
-    members = groups.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("text", "linked"))).alias("texts")).select("texts").distinct()
-    return (members.filter(F.exists("texts", lambda t: ~t["linked"])).select(F.posexplode("texts").alias("at", "x"), "texts")
-            .select("x", F.explode(F.slice("texts", F.col("at") + 2, SMALL_GROUP)).alias("y"))
-            .filter("not (x.linked and y.linked)").select(F.col("x.text").alias("a"), F.col("y.text").alias("b")))
+    words = F.col("text").bitwiseAND(F.lit(LONGEST))
+    blocks = groups.groupBy("key").agg(F.ceil(F.sum(words) / BLOCK_WORDS).cast("int").alias("blocks"))
+    bodies = (sketches.select(F.col("text_tag").alias("text"), "digest", "body").join(groups.select("text").distinct(), "text")
+              .groupBy("text", "digest").agg(F.first("body").alias("body")))
+    spread = groups.join(blocks, "key").withColumn("part", F.pmod(F.xxhash64("text"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tasks = min(1 + members // MEMBERS_PER_TASK, int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    both = spread.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                         "part", "text", "class").join(bodies, "text").repartition(tasks, "key", "low", "high")
+
+    def compare(texts: pd.DataFrame) -> pd.DataFrame:
+        digests = texts["digest"].to_numpy()
+        return pd.DataFrame([(digests[i], digests[j]) for i, j in links_between(texts, min_similarity)],
+                            columns=["src_digest", "dst_digest"], dtype=object)
+
+    return both.groupBy("key", "low", "high").applyInPandas(compare, "src_digest string, dst_digest string")
 
 
 def grouped(keyed: DataFrame, store: RoundStore, name: str) -> DataFrame:
@@ -315,13 +360,6 @@ def aligned_pairs(pairs: DataFrame, sketches: DataFrame, store: RoundStore, min_
     return links
 
 
-def with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` with ``linked``: whether the text is the group's first or was found similar to it."""
-    found = links.select(F.col("src").alias("text"), F.col("dst").alias("least"), F.lit(True).alias("found")).distinct()
-    return groups.join(found, ["text", "least"], "left").withColumn(
-        "linked", F.coalesce("found", F.col("text") == F.col("least"))).drop("found")
-
-
 def text_tag(digest: str, words: str) -> Column:
     """A number for a text that ends with its number of words, up to ``LONGEST``."""
     return F.shiftleft(F.xxhash64(digest), LONGEST.bit_length()).bitwiseOR(F.least(words, F.lit(LONGEST)).cast("long"))
@@ -330,42 +368,27 @@ def text_tag(digest: str, words: str) -> Column:
 def text_links(sketches: DataFrame, store: RoundStore, min_similarity: float) -> DataFrame:
     """``(src, dst)``: digests of different texts that the alignment found similar.
 
-    Two texts that are both similar to a third may lack a link of their own.
+    Texts that other links join may lack a link of their own.
     """
     texts = (sketches.filter(F.size("keys") > 0).groupBy("digest").agg(F.first("text_tag").alias("text"), F.first("keys").alias("keys"))
              .drop("digest"))
-    keyed = texts.select("text", F.explode("keys").alias("key"))
-    found, rounds, width = [], 0, 1
-    while True:
-        groups = grouped(keyed, store, f"groups-{rounds}")
-        firsts = aligned_pairs(groups.select(F.col("least").alias("a"), F.col("text").alias("b")),
-                               sketches, store, min_similarity, f"firsts-{rounds}")
-        marked, stats = store.write(
-            with_links(groups.filter("n > 2"), firsts), f"marked-{rounds}",
-            [F.count_if(~F.col("linked")).alias("others"), F.count_if(~F.col("linked") & (F.col("n") > SMALL_GROUP)).alias("large")])
-        found.append(firsts)
-        if stats["others"]:
-            found.append(aligned_pairs(pairs_within(marked.filter(F.col("n") <= SMALL_GROUP)),
-                                       sketches, store, min_similarity, f"links-{rounds}"))
-        store.drop(f"groups-{rounds}", f"marked-{rounds - 1}")
-        if not stats["large"]:
-            break
-        rest = marked.filter(~F.col("linked") & (F.col("n") > SMALL_GROUP))
-        if width < WIDEST:
-            width *= 2
-            common = rest if width == 2 else common.join(rest.select("text").distinct(), "text", "left_semi")
-            common, _ = store.write(common.select("text", "key"), f"common-{width}")
-            keyed = common.groupBy("text").agg(F.collect_list("key").alias("keys")).select(
-                "text", F.explode(combinations_of(F.col("keys"), width)).alias("key"))
-        else:
-            going_on = rest.groupBy("key", "n").count().filter(F.col("count") <= (1 - PROGRESS) * F.col("n")).select("key")
-            keyed = rest.select("text", "key").join(going_on, "key")
-        rounds += 1
-    store.drop(f"marked-{rounds}", "common-2", "common-4", "common-8")
-    links = found[0]
-    for part in found[1:]:
-        links = links.unionByName(part)
-    return links.select(F.col("src_digest").alias("src"), F.col("dst_digest").alias("dst"))
+    groups = grouped(texts.select("text", F.explode("keys").alias("key")).distinct(), store, "groups")
+    met = groups.filter("text != least").groupBy("text", "least").agg(F.count(F.lit(1)).alias("times"))
+    firsts = aligned_pairs(met.groupBy(F.col("text").alias("a")).agg(F.max_by("least", F.struct("times", "least")).alias("b")),
+                           sketches, store, min_similarity, "firsts")
+    classes, _ = store.write(connected_components(firsts.select(F.explode(F.array("src", "dst")).alias("vertex")), firsts), "first-classes")
+    marked = groups.join(classes.withColumnRenamed("vertex", "text"), "text", "left").select(
+        "key", "text", "n", F.coalesce("component", "text").alias("class"))
+    several = marked.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high").select("key")
+    large = F.col("n") > SMALL_GROUP
+    rest, stats = store.write(marked.join(several, "key"), "rest", [F.count_if(large).alias("large")])
+    store.drop("groups", "first-classes")
+    links = [firsts, aligned_pairs(pairs_within(rest.filter(~large)), sketches, store, min_similarity, "links")]
+    if stats["large"]:
+        links.append(store.write(links_within(rest.filter(large), sketches, stats["large"], min_similarity), "large-links")[0])
+    store.drop("rest")
+    src, dst = F.col("src_digest").alias("src"), F.col("dst_digest").alias("dst")
+    return reduce(DataFrame.unionByName, [part.select(src, dst) for part in links])
 
 
 def duplicate_classes(docs: DataFrame, store: RoundStore, min_similarity: float) -> DataFrame:
