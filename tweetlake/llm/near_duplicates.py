@@ -232,9 +232,9 @@ def sketches_of(text: Column) -> Column:
     return sketch(text)
 
 
-def similar_bodies(min_similarity: float):
-    """``similar`` as a function of two bodies, as from ``sketches_of``."""
-    neighbours = lru_cache(maxsize=256)(lambda raw: run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), 2))
+def similar_bodies(min_similarity: float, kept: int = 256):
+    """``similar`` as a function of two bodies, as from ``sketches_of``; it keeps what it works out of the last ``kept``."""
+    neighbours = lru_cache(maxsize=kept)(lambda raw: run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), 2))
 
     def check(x: bytes, y: bytes) -> bool:
         told = told_by_anchors(neighbours(x), neighbours(y), min_similarity)
@@ -252,15 +252,16 @@ def similar_words(left: Column, right: Column, min_similarity: float) -> Column:
     return check(left, right)
 
 
-def word_bits(bodies: list[bytes]) -> np.ndarray:
-    """A row of bits per body, one set for each word; the n-th of equal words has its own.
+def run_bits(bodies: list[bytes], run: int) -> np.ndarray:
+    """A row of bits per body, one set for each run of words; the n-th of equal runs has its own.
 
-    Bits that one row has and another lacks are at most the words to edit.
+    An edit changes at most ``run`` runs, so bits that one row has and another
+    lacks are at most that many times the words to edit.
     """
     width = 1 << max(6, (8 * sum(map(len, bodies)) // (2 * len(bodies))).bit_length())
     bits = np.zeros((len(bodies), width), dtype=bool)
     for row, raw in zip(bits, bodies):
-        row[mixed(run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), 1)) % np.uint64(width)] = True
+        row[mixed(run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), run)) % np.uint64(width)] = True
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
@@ -275,15 +276,17 @@ def links_between(texts: pd.DataFrame, min_similarity: float) -> list[tuple[int,
     sizes, bodies = sizes[order], texts["body"].to_numpy()[order]
     classes, parts = pd.factorize(texts["class"])[0][order], texts["part"].to_numpy()[order]
     across = texts["low"].iloc[0] != texts["high"].iloc[0]
-    bits, check, links = np.ascontiguousarray(word_bits(list(bodies)).T), similar_bodies(min_similarity), []
-    ones = np.bitwise_count(bits).sum(axis=0, dtype=np.int32)
+    check, links = similar_bodies(min_similarity, len(bodies)), []
+    bits, pairs = np.ascontiguousarray(run_bits(list(bodies), 1).T), run_bits(list(bodies), 2)
+    ones, pair_ones = np.bitwise_count(bits).sum(axis=0, dtype=np.int32), np.bitwise_count(pairs).sum(axis=1, dtype=np.int32)
     for i, size in enumerate(sizes):  # with the texts before it, which are no longer
         limit = int((1 - min_similarity) * size + 1e-9)
         start = np.searchsorted(sizes, size - limit)
         shared = np.bitwise_count(bits[:, start:i] & bits[:, i:i + 1]).sum(axis=0, dtype=np.int32)
-        near = ((np.maximum(ones[start:i], ones[i]) - shared <= limit) & (classes[start:i] != classes[i])
-                & ((parts[start:i] != parts[i]) | (not across)))
-        for j in start + np.flatnonzero(near):
+        near = start + np.flatnonzero((np.maximum(ones[start:i], ones[i]) - shared <= limit) & (classes[start:i] != classes[i])
+                                      & ((parts[start:i] != parts[i]) | (not across)))
+        shared = np.bitwise_count(pairs[near] & pairs[i]).sum(axis=1, dtype=np.int32)
+        for j in near[np.maximum(pair_ones[near], pair_ones[i]) - shared <= 2 * limit]:
             if classes[i] != classes[j] and check(bodies[i], bodies[j]):
                 links.append((int(order[i]), int(order[j])))
                 classes[classes == classes[j]] = classes[i]
