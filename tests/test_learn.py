@@ -61,6 +61,30 @@ def test_rare_tags_and_common_words_are_suggested(spark):
     assert L.tag_associations(spark.createDataFrame([], "text string, hashtags array<string>")).count() == 0
 
 
+def test_blocks_of_tweets_get_each_word_once(spark, monkeypatch):
+    tweets = spark.createDataFrame([(i % 2, ["often", f"w{i % 3}"]) for i in range(60)], "block int, words array<string>")
+    tags = [("often", [("a", 1.0)]), ("w1", [("b", 2.0)])]
+    assoc = spark.createDataFrame(tags, "word string, tags array<struct<hashtag:string,score:double>>")
+    assert L.words_of_blocks(tweets, assoc).count() == 4
+
+    monkeypatch.setattr(L, "TWEETS_PER_BLOCK", 40)
+    monkeypatch.setattr(L, "KEYS_AT_ONCE", 7)
+    rng = random.Random(2)
+    known = {f"w{i}": {f"t{t}": rng.randint(-3, 9) / 4 for t in rng.sample(range(12), rng.randint(1, 6))} for i in range(30)}
+    texts = [(rng.choice([None, 10 ** 18 + rng.randrange(90)]), " ".join(f"w{rng.randrange(40)}" for _ in range(6))) for _ in range(200)]
+    assoc = spark.createDataFrame([(w, list(t.items())) for w, t in known.items()], assoc.schema)
+    sums = {}
+    for key, text in texts:
+        for word in set(text.split()):
+            for tag, score in known.get(word, {}).items():
+                sums.setdefault(key, {}).setdefault(tag, 0.0)
+                sums[key][tag] += score
+    expected = {(key, rank, tag, score) for key, tags in sums.items()
+                for rank, (tag, score) in enumerate(sorted(tags.items(), key=lambda x: (-x[1], x[0]))[:3], 1)}
+    got = L.suggest_hashtags(spark.createDataFrame(texts, "id long, text string"), assoc, "id")
+    assert got.columns == ["id", "rank", "hashtag", "score"] and set(map(tuple, got.collect())) == expected
+
+
 @pytest.mark.parametrize("seed", [7, 8, 9])
 def test_topics_separate_vocabularies(spark, seed):
     rng = random.Random(seed)
