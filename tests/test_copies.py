@@ -4,7 +4,8 @@ import json
 import random
 
 from tests.fixtures import lines_df
-from tweetlake.operators.copies import copied_text_groups
+from tweetlake.operators.copies import copied_text_groups, likely_pairs
+from tweetlake.session import RoundStore
 from tweetlake.sources.parse import parse_archive
 
 
@@ -54,6 +55,14 @@ def test_equals_comparing_all_pairs(spark):
     assert groups_of(spark, [line(*t) for t in tweets]) == expected
 
 
+def test_sets_that_share_one_rare_word_are_told_apart(spark):
+    sets = [(f"{i}", ["rare", *(f"w{i}-{j}" for j in range(12))]) for i in range(60)]
+    sets.append(("copy", [*sets[0][1][:-1], "other"]))
+    found = likely_pairs(spark.createDataFrame(sets, "id string, words array<string>"), RoundStore(spark, "test"), 80).collect()
+    assert ("0", "copy") in {tuple(sorted(pair)) for pair in found}
+    assert len(found) < 20  # of 1,830 pairs
+
+
 def test_retweets_first_records_and_blank_texts(spark):
     lines = [
         line(5, 1, "buy this now or never ok"), line(5, 1, "another text by a later record"), line(6, 2, "never or now buy this ok"),

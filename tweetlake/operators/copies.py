@@ -6,7 +6,10 @@ to the most common. If two sets share most of their words, they also share one
 of each other's first few, so only those are indexed (the prefix filter of
 Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in
 Data Cleaning", 2006). Sets whose sizes or places of the shared word rule a
-match out are dropped before the words themselves are compared.
+match out are dropped before the words themselves are compared, and so are those
+that differ in too many bits of a number made from their words (Sandes, Teodoro
+and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise
+Operations", 2020).
 """
 
 from __future__ import annotations
@@ -29,27 +32,42 @@ def least_shared(size: Column, percent: int) -> Column:
     return F.ceil(size * percent / F.lit(100))
 
 
-def alike_sets(sets: DataFrame, store: RoundStore, percent: int) -> DataFrame:
-    """``(src, dst)``: ids of sets that share at least ``percent`` of the words found in either.
+def word_bit(word: Column) -> Column:
+    """One of the 64 bits of a number, picked by the word."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))
 
-    ``sets`` has a unique ``id`` and ``words``, none of them empty.
+
+def likely_pairs(sets: DataFrame, store: RoundStore, percent: int) -> DataFrame:
+    """``(src, dst)``: ids of sets that may be alike; no pair that is alike is missing.
+
+    ``sets`` is as for ``alike_sets``.
     """
     size = F.size("words").cast("long")
     words = sets.select("id", size.alias("size"), F.explode("words").alias("word"))
     ranks = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     ranked = (words.join(ranks, "word").groupBy("id", "size")
-              .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked")))
+              .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"), F.bit_xor(word_bit(F.col("word"))).alias("bits")))
     first = F.slice("ranked.word", F.lit(1), (F.col("size") - least_shared(F.col("size"), percent) + 1).cast("int"))
-    index, _ = store.write(ranked.select("id", "size", F.posexplode(first).alias("at", "word")), "index")
-    a, b = (index.select(F.col("id").alias(f"{x}_id"), F.col("size").alias(f"{x}_size"), F.col("at").alias(f"{x}_at"), "word")
-            for x in ("a", "b"))
+    index, _ = store.write(ranked.select("id", "size", "bits", F.posexplode(first).alias("at", "word")), "index")
+    a, b = (index.select(*[F.col(name).alias(f"{x}_{name}") for name in ("id", "size", "at", "bits")], "word") for x in ("a", "b"))
     # Shared words come in one order in both sets, so at most the shorter rest follows the first of them.
     most = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
     both = F.col("a_size") + F.col("b_size")
-    pairs = (a.join(b, "word").filter((F.struct("a_size", "a_id") < F.struct("b_size", "b_id"))
-                                      & (100 * F.col("a_size") >= percent * F.col("b_size"))
-                                      & (most * (100 + percent) >= percent * both))
-             .select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")).distinct())
+    # Each bit that differs stands for at least one word that only one of the sets has.
+    apart = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    return (a.join(b, "word").filter((F.struct("a_size", "a_id") < F.struct("b_size", "b_id"))
+                                     & (100 * F.col("a_size") >= percent * F.col("b_size"))
+                                     & (most * (100 + percent) >= percent * both)
+                                     & (apart * (100 + percent) <= (100 - percent) * both))
+            .select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")).distinct())
+
+
+def alike_sets(sets: DataFrame, store: RoundStore, percent: int) -> DataFrame:
+    """``(src, dst)``: ids of sets that share at least ``percent`` of the words found in either.
+
+    ``sets`` has a unique ``id`` and ``words``, none of them empty.
+    """
+    pairs = likely_pairs(sets, store, percent)
     sides = [sets.select(F.col("id").alias(x), F.col("words").alias(f"{x}_words")) for x in ("src", "dst")]
     shared = F.size(F.array_intersect("src_words", "dst_words"))
     total = F.size("src_words") + F.size("dst_words") - shared
