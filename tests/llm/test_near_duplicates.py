@@ -209,3 +209,15 @@ def test_no_link_of_a_large_group_is_lost(spark, monkeypatch, block_words):
     sketches = spark.createDataFrame(rows, "doc_id long, digest string, text_tag long, body binary, keys array<long>")
     links = {tuple(sorted(r)) for r in text_links(sketches, RoundStore(spark, "test"), 0.8).collect()}
     assert links == {(f"text {i:02}", f"text {i + 1:02}") for i in range(39)}
+
+
+def test_few_dropped_copies_need_no_shuffle_of_the_texts(spark, capsys):
+    docs = spark.createDataFrame([(i, f"some words of a made-up text {i // 2}") for i in range(8)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drop_near_duplicates(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

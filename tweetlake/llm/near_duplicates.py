@@ -47,7 +47,7 @@ MEMBERS_PER_TASK = 500
 
 #: The greatest number of words that a text's tag can hold.
 LONGEST = (1 << 20) - 1
-#: Pairs up to which their texts' tags, of eight bytes each, are sent to every executor.
+#: Rows up to which the tags or keys of texts are sent to every executor, so that the texts need no shuffle.
 MAX_BROADCAST = 1_000_000
 #: Pairs of texts that a task aligns, as long as the shuffle partitions suffice.
 PAIRS_PER_TASK = 1_000
@@ -293,6 +293,11 @@ def links_between(texts: pd.DataFrame, min_similarity: float) -> list[tuple[int,
     return links
 
 
+def sent_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, sent to every executor in joins if ``count`` allows it; else both sides of a join are shuffled."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST else rows
+
+
 def pairs_within(groups: DataFrame) -> DataFrame:
     """``(a, b)``: the pairs of texts of small groups that are of different classes.
 
@@ -304,14 +309,15 @@ def pairs_within(groups: DataFrame) -> DataFrame:
             .select(F.col("x.text").alias("a"), F.explode(others["text"]).alias("b")))
 
 
-def links_within(groups: DataFrame, sketches: DataFrame, members: int, min_similarity: float) -> DataFrame:
+def links_within(groups: DataFrame, sketches: DataFrame, members: int, texts: int, min_similarity: float) -> DataFrame:
     """``(src_digest, dst_digest)``: links between the classes of large groups, found block by block.
 
-    ``groups`` has ``key``, ``text`` and ``class``, in ``members`` rows.
+    ``groups`` has ``key``, ``text`` and ``class``, in ``members`` rows of about ``texts`` different texts.
     """
     words = F.col("text").bitwiseAND(F.lit(LONGEST))
     blocks = groups.groupBy("key").agg(F.ceil(F.sum(words) / BLOCK_WORDS).cast("int").alias("blocks"))
-    bodies = (sketches.select(F.col("text_tag").alias("text"), "digest", "body").join(groups.select("text").distinct(), "text")
+    bodies = (sketches.select(F.col("text_tag").alias("text"), "digest", "body")
+              .join(sent_if_few(groups.select("text").distinct(), texts), "text")
               .groupBy("text", "digest").agg(F.first("body").alias("body")))
     spread = groups.join(blocks, "key").withColumn("part", F.pmod(F.xxhash64("text"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -344,9 +350,7 @@ def aligned_pairs(pairs: DataFrame, sketches: DataFrame, store: RoundStore, min_
         pairs.filter((F.col("a") != F.col("b")) & ((longer - shorter <= (1 - min_similarity) * longer + 1e-9) | (longer == LONGEST)))
         .select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct(), "pairs",
         [F.count(F.lit(1)).alias("n")])
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("tag")).distinct()
-    if stats["n"] <= MAX_BROADCAST:  # else both sides are shuffled
-        wanted = F.broadcast(wanted)
+    wanted = sent_if_few(pairs.select(F.explode(F.array("src", "dst")).alias("tag")).distinct(), stats["n"])
     bodies, _ = store.write(
         sketches.select(F.col("text_tag").alias("tag"), "digest", "body").join(wanted, "tag")
         .groupBy("tag", "digest").agg(F.first("body").alias("body")), "texts")
@@ -384,11 +388,12 @@ def text_links(sketches: DataFrame, store: RoundStore, min_similarity: float) ->
         "key", "text", "n", F.coalesce("component", "text").alias("class"))
     several = marked.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high").select("key")
     large = F.col("n") > SMALL_GROUP
-    rest, stats = store.write(marked.join(several, "key"), "rest", [F.count_if(large).alias("large")])
+    rest, stats = store.write(marked.join(several, "key"), "rest", [
+        F.count_if(large).alias("large"), F.approx_count_distinct(F.when(large, F.col("text"))).alias("texts")])
     store.drop("groups", "first-classes")
     links = [firsts, aligned_pairs(pairs_within(rest.filter(~large)), sketches, store, min_similarity, "links")]
     if stats["large"]:
-        links.append(store.write(links_within(rest.filter(large), sketches, stats["large"], min_similarity), "large-links")[0])
+        links.append(store.write(links_within(rest.filter(large), sketches, stats["large"], stats["texts"], min_similarity), "large-links")[0])
     store.drop("rest")
     src, dst = F.col("src_digest").alias("src"), F.col("dst_digest").alias("dst")
     return reduce(DataFrame.unionByName, [part.select(src, dst) for part in links])
@@ -446,11 +451,12 @@ def drop_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFr
                            .filter("n > 1"), "first")
     marked = (rows.join(first, "class").groupBy("key")
               .agg(F.min(F.col("rank") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("copies")))
-    dropped, stats = store.write(marked.filter("not stays or copies > 1"), "dropped", [F.count_if("stays").alias("repeated")])
+    dropped, stats = store.write(marked.filter("not stays or copies > 1"), "dropped",
+                                 [F.count_if("stays").alias("repeated"), F.count(F.lit(1)).alias("n")])
     key = spare_name(docs, "row_key")
     keyed = docs.withColumn(key, _row_key(docs["doc_id"], F.md5(docs["text"])))
     null_text = docs["text"].isNull()
-    kept = keyed.filter(~null_text).join(dropped.select(F.col("key").alias(key)), key, "left_anti")
+    kept = keyed.filter(~null_text).join(sent_if_few(dropped.select(F.col("key").alias(key)), stats["n"]), key, "left_anti")
     if stats["repeated"]:  # rows equal in id and text, of which one stays
         again = keyed.filter(~null_text).join(dropped.filter("stays").select(F.col("key").alias(key)), key, "left_semi")
         kept = kept.unionByName(again.dropDuplicates([key]))
