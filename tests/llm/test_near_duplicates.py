@@ -1,6 +1,10 @@
 import random
 import tracemalloc
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, clashing, text
@@ -211,6 +215,18 @@ def test_no_link_of_a_large_group_is_lost(spark, monkeypatch, block_words):
     assert links == {(f"text {i:02}", f"text {i + 1:02}") for i in range(39)}
 
 
+def test_a_pair_of_several_large_groups_is_compared_once(monkeypatch):
+    bodies = [np.arange(50 * i, 50 * i + 40, dtype=np.uint16).tobytes() for i in range(20)]
+    keys = [[1, 2, 3] if i % 2 else [2, 3, 4] for i in range(20)]
+    compared = Counter()
+    monkeypatch.setattr(module, "similar_bodies", lambda *_: lambda a, b: compared.update([frozenset([a, b])]))
+    for key in (1, 2, 3, 4):
+        rows = [(key, (i << 20) + 40, body, i, 0, 0, 0, own) for i, (body, own) in enumerate(zip(bodies, keys)) if key in own]
+        texts = pd.DataFrame(rows, columns=["key", "text", "body", "class", "part", "low", "high", "keys"])
+        assert module.links_between(texts, 0.0) == []
+    assert compared == Counter(map(frozenset, combinations(bodies, 2)))
+
+
 def test_few_dropped_copies_need_no_shuffle_of_the_texts(spark, capsys):
     docs = spark.createDataFrame([(i, f"some words of a made-up text {i // 2}") for i in range(8)], "doc_id long, text string")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

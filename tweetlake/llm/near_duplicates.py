@@ -170,6 +170,9 @@ def edit_distance_within(a: list, b: list, limit: int) -> int | None:
 def similar(a: list, b: list, min_similarity: float) -> bool:
     """True if at most a share of 1 - ``min_similarity`` of the longer text's words must be edited."""
     limit = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
+    for _ in range(2):  # a common end costs no edit, nor does a common beginning
+        same = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+        a, b = a[:len(a) - same][::-1], b[:len(b) - same][::-1]
     for band in (16, 128):  # close copies need a narrow band only
         if band < limit and edit_distance_within(a, b, band) is not None:
             return True
@@ -252,24 +255,43 @@ def similar_words(left: Column, right: Column, min_similarity: float) -> Column:
     return check(left, right)
 
 
-def run_bits(bodies: list[bytes], run: int) -> np.ndarray:
-    """A row of bits per body, one set for each run of words; the n-th of equal runs has its own.
+def word_bits(bodies: list[bytes]) -> np.ndarray:
+    """A row of bits per body, one set for each word; the n-th of equal words has its own.
 
-    An edit changes at most ``run`` runs, so bits that one row has and another
-    lacks are at most that many times the words to edit.
+    Bits that one row has and another lacks are at most the words to edit.
     """
     width = 1 << max(6, (8 * sum(map(len, bodies)) // (2 * len(bodies))).bit_length())
     bits = np.zeros((len(bodies), width), dtype=bool)
     for row, raw in zip(bits, bodies):
-        row[mixed(run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), run)) % np.uint64(width)] = True
+        row[mixed(run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), 1)) % np.uint64(width)] = True
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+class Overlap:
+    """Counts how many elements two of several arrays have in common; no array is empty or has one twice."""
+
+    def __init__(self, arrays: list[np.ndarray]):
+        numbers, found = pd.factorize(np.concatenate(arrays))
+        self.sizes = np.array([len(a) for a in arrays])
+        self.numbers = np.split(numbers.astype(np.int32), np.cumsum(self.sizes)[:-1])
+        self.marks = np.zeros(len(found), dtype=bool)
+
+    def count(self, i: int, others: np.ndarray, places: int | None = None) -> np.ndarray:
+        """For each of ``others``, how many of the first ``places`` elements of array ``i`` it has."""
+        own, sizes = self.numbers[i][:places], self.sizes[others]
+        self.marks[own] = True
+        found = np.add.reduceat(self.marks[np.concatenate([self.numbers[j] for j in others])], np.cumsum(sizes) - sizes, dtype=np.int32)
+        self.marks[own] = False
+        return found
+
+
 def links_between(texts: pd.DataFrame, min_similarity: float) -> list[tuple[int, int]]:
     """Positions of similar texts of different classes, as many as join all that such pairs can join.
 
-    ``texts`` has ``body``, ``class`` and ``part``, and the two parts, ``low``
-    and ``high``, to compare.
+    ``texts`` has ``text``, ``body``, ``class`` and ``part``, and the two
+    parts, ``low`` and ``high``, of the group ``key`` to compare. ``keys`` are
+    all large groups of a text, in order. A pair that meets in several is left
+    to one of them, which its tags choose.
     """
     sizes = texts["body"].map(len).to_numpy() // 2
     order = np.argsort(sizes, kind="stable")
@@ -277,16 +299,25 @@ def links_between(texts: pd.DataFrame, min_similarity: float) -> list[tuple[int,
     classes, parts = pd.factorize(texts["class"])[0][order], texts["part"].to_numpy()[order]
     across = texts["low"].iloc[0] != texts["high"].iloc[0]
     check, links = similar_bodies(min_similarity, len(bodies)), []
-    bits, pairs = np.ascontiguousarray(run_bits(list(bodies), 1).T), run_bits(list(bodies), 2)
-    ones, pair_ones = np.bitwise_count(bits).sum(axis=0, dtype=np.int32), np.bitwise_count(pairs).sum(axis=1, dtype=np.int32)
+    bits = np.ascontiguousarray(word_bits(list(bodies)).T)
+    ones = np.bitwise_count(bits).sum(axis=0, dtype=np.int32)
+    # Equal bits can stand for different words, so what they leave is counted exactly: words, then pairs of neighbours.
+    runs = [Overlap([run_hashes(np.frombuffer(raw, dtype=np.uint16).astype(np.uint64), run) for raw in bodies]) for run in (1, 2)]
+    keys, tags = [np.asarray(k) for k in texts["keys"].to_numpy()[order]], texts["text"].to_numpy()[order].astype(np.uint64)
+    before, groups = [int(np.searchsorted(k, texts["key"].iloc[0])) for k in keys], Overlap(keys)
     for i, size in enumerate(sizes):  # with the texts before it, which are no longer
         limit = int((1 - min_similarity) * size + 1e-9)
         start = np.searchsorted(sizes, size - limit)
         shared = np.bitwise_count(bits[:, start:i] & bits[:, i:i + 1]).sum(axis=0, dtype=np.int32)
         near = start + np.flatnonzero((np.maximum(ones[start:i], ones[i]) - shared <= limit) & (classes[start:i] != classes[i])
                                       & ((parts[start:i] != parts[i]) | (not across)))
-        shared = np.bitwise_count(pairs[near] & pairs[i]).sum(axis=1, dtype=np.int32)
-        for j in near[np.maximum(pair_ones[near], pair_ones[i]) - shared <= 2 * limit]:
+        if len(near):
+            turn = mixed(tags[near] ^ tags[i]) % groups.count(i, near).astype(np.uint64)
+            near = near[groups.count(i, near, before[i]) == turn]
+        for run, overlap in enumerate(runs, 1):
+            if len(near):
+                near = near[np.maximum(overlap.sizes[near], overlap.sizes[i]) - overlap.count(i, near) <= run * limit]
+        for j in near:
             if classes[i] != classes[j] and check(bodies[i], bodies[j]):
                 links.append((int(order[i]), int(order[j])))
                 classes[classes == classes[j]] = classes[i]
@@ -318,7 +349,8 @@ def links_within(groups: DataFrame, sketches: DataFrame, members: int, texts: in
     blocks = groups.groupBy("key").agg(F.ceil(F.sum(words) / BLOCK_WORDS).cast("int").alias("blocks"))
     bodies = (sketches.select(F.col("text_tag").alias("text"), "digest", "body")
               .join(sent_if_few(groups.select("text").distinct(), texts), "text")
-              .groupBy("text", "digest").agg(F.first("body").alias("body")))
+              .groupBy("text", "digest").agg(F.first("body").alias("body"))
+              .join(groups.groupBy("text").agg(F.sort_array(F.collect_set("key")).alias("keys")), "text"))
     spread = groups.join(blocks, "key").withColumn("part", F.pmod(F.xxhash64("text"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = min(1 + members // MEMBERS_PER_TASK, int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
