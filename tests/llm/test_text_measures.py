@@ -153,3 +153,9 @@ def test_without_labels_the_base_rules_decide(spark):
     assert {r["doc_id"]: (r["kept"], r["failed"]) for r in found.withColumn("failed", base_failed(found["m"])).collect()} == {
         1: (True, False), 2: (False, True)}
     assert quality_verdicts(docs.limit(0), labels).count() == 0
+
+
+def test_kept_documents_are_measured_in_one_pass(spark, capsys):
+    docs = spark.createDataFrame([(i, text(i, 80), "en") for i in range(4)], "doc_id long, text string, lang string")
+    keep_good_documents(docs, spark.createDataFrame([], "doc_id long, quality int")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

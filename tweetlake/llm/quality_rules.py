@@ -88,7 +88,8 @@ def measures(text: Column) -> Column:
         for batch in texts:
             yield pd.DataFrame([measure_text(t) for t in batch], columns=names, dtype="int64")
 
-    return measure(text)
+    # Spark would otherwise repeat the function below a filter on its result, with a second Python worker.
+    return measure.asNondeterministic()(text)
 
 
 def base_failed(m: Column) -> Column:

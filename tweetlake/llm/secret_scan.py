@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tweetlake.llm.common import SPANS, rank_encoding
+from tweetlake.llm.common import SPANS, rank_encoding, release_memory
 
 #: Kinds in the order that sorts spans with equal starts.
 KINDS = ("assign", "access", "hex", "random")
@@ -139,6 +139,7 @@ def mask_secrets(text: Column, ranks_path: str, mask: str = "[secret]",
     """The text with every secret replaced by ``mask``; null stays null."""
     @F.pandas_udf("string")
     def masked(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_memory()  # of the tasks that this worker ran before
         encoding = rank_encoding(ranks_path)
         for batch in texts:
             yield pd.Series([mask_text(t, scan_text(t, encoding, max_chars_per_token), mask) for t in batch],
