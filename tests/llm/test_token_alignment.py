@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, clashing, text
-from tweetlake.llm.token_alignment import align_documents, common_ends
+from tweetlake.llm.token_alignment import Chunk, align_documents, common_ends, pair_aligner
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
 
@@ -80,6 +81,25 @@ def test_equals_the_plain_alignment(spark, tokenizers, max_links):
         assert expected[6] in (row["groups"], None), t
 
 
+def test_summing_up_a_chunk_takes_no_more_room_than_its_texts_did():
+    rng = random.Random(3)
+    first, chunk = (Chunk(pair_aligner(*FILES), 10**9) for _ in range(2))
+    first.add("what the first call loads does not count")
+    first.summary()
+    tracemalloc.start()
+    try:
+        for _ in range(100):
+            chunk.add(" ".join("".join(rng.choices("aeinorst", k=9)) for _ in range(200)))
+        held, _ = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        summary = chunk.summary()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(summary["lengths"]) == 4 * 100
+    assert peak < 1.01 * held, (peak, held)
+
+
 def test_columns_kept_in_place_of_the_groups(spark):
     docs = spark.createDataFrame([(1, "two words"), (None, None)], "doc_id int, text string")
     found = align_documents(docs, *FILES, size=F.length("groups"), first=F.substring("groups", 1, 1))

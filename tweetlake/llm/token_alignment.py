@@ -22,7 +22,7 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -31,13 +31,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tweetlake.llm.common import rank_encoding
+from tweetlake.llm.common import rank_encoding, release_memory
 from tweetlake.session import RoundStore
 
 #: Stretches of documents that end a chunk.
 CHUNK_STRETCHES = 8_000_000
 #: Characters of group texts handed on at once.
 BATCH = 8_000_000
+#: What a document's other columns take up, as characters.
+ROW = 500
 
 #: Between a character that is no white space and a space.
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -77,6 +79,7 @@ class PairAligner:
         import sentencepiece
 
         self.ranks = rank_encoding(ranks_path)
+        self.rank_size = cache(lambda token: len(self.ranks.decode_single_token_bytes(token)))
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.piece_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
@@ -105,11 +108,14 @@ class PairAligner:
             return None
         if len(a) == len(b) == 1:
             return 1, 1, 1, f"{a[0]}|{b[0]}", [a[0] << 32 | b[0]]
-        a_ends = list(accumulate(map(len, self.ranks.decode_tokens_bytes(a))))
+        a_ends = list(accumulate(map(self.rank_size, a)))
         b_ends = list(accumulate(map(len, parts)))
         groups, links, i, j = [], [], 0, 0
         for last_i, last_j in common_ends(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[i:last_i + 1]))}|{','.join(map(str, b[j:last_j + 1]))}")
+            if i == last_i and j == last_j:
+                groups.append(f"{a[i]}|{b[j]}")
+            else:
+                groups.append(f"{','.join(map(str, a[i:last_i + 1]))}|{','.join(map(str, b[j:last_j + 1]))}")
             while True:
                 links.append(a[i] << 32 | b[j])
                 if i == last_i and j == last_j:
@@ -132,43 +138,59 @@ class Chunk:
 
     def __init__(self, aligner: PairAligner, max_links: int):
         self.aligner, self.max_links = aligner, max_links
-        self.known: dict[str, tuple | None] = {}
-        self.links, self.sizes = array("q"), array("i")  # of all stretches in turn
+        self.known: dict[str, int | None] = {}  # number of each stretch; None if bytes are lost
+        self.groups: list[str] = []  # of each stretch, like the next four
+        self.n_a, self.n_b, self.n_groups, self.sizes = (array("i") for _ in range(4))
+        self.links = array("q")  # of all stretches in turn
         self.stretches, self.lengths = array("i"), array("i")  # of all documents in turn
 
+    def number(self, stretch: str) -> int | None:
+        """The number of a stretch not met before."""
+        aligned = self.aligner.align(stretch)
+        if aligned is None:
+            return None
+        n_a, n_b, n_groups, groups, links = aligned
+        self.n_a.append(n_a)
+        self.n_b.append(n_b)
+        self.n_groups.append(n_groups)
+        self.groups.append(groups)
+        self.sizes.append(len(links))
+        self.links.extend(links)
+        return len(self.sizes) - 1
+
     def add(self, text: str | None) -> tuple[int, int, int, int, str]:
         """Tokens of each kind, groups, links and the groups as text."""
         found = []
         for stretch in self.aligner.stretches(text) if text else ():
-            entry = self.known.get(stretch, 0)
-            if entry == 0:
-                entry = self.aligner.align(stretch)
-                if entry is not None:
-                    *counts, links = entry
-                    entry = (len(self.sizes), *counts, len(links))
-                    self.sizes.append(len(links))
-                    self.links.extend(links)
-                self.known[stretch] = entry
-            if entry is None:  # the whole text counts as one without tokens
+            number = self.known.get(stretch, -1)
+            if number == -1:
+                number = self.known[stretch] = self.number(stretch)
+            if number is None:  # the whole text counts as one without tokens
                 found = []
                 break
-            found.append(entry)
+            found.append(number)
         self.lengths.append(len(found))
-        if not found:
-            return 0, 0, 0, 0, ""
-        numbers, n_a, n_b, n_groups, groups, n_links = zip(*found)
-        self.stretches.extend(numbers)
-        return sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(groups)
+        self.stretches.extend(found)
+        n_a, n_b, n_groups, n_links = (
+            sum(map(of.__getitem__, found)) for of in (self.n_a, self.n_b, self.n_groups, self.sizes))
+        return n_a, n_b, n_groups, n_links, ";".join(map(self.groups.__getitem__, found))
 
     def full(self) -> bool:
         return len(self.links) >= self.max_links or len(self.stretches) >= CHUNK_STRETCHES
 
     def summary(self) -> dict:
-        """The distinct pairs, how often each is linked, and all that ``chunk_sums`` needs."""
-        pairs, numbers = np.unique(np.frombuffer(self.links, dtype=np.int64), return_inverse=True)
+        """The distinct pairs, how often each is linked, and all that ``chunk_sums`` needs.
+
+        No document can be added afterwards: the texts are dropped first, to make room.
+        """
+        self.known, self.groups = {}, []
+        release_memory()
+        links = np.frombuffer(self.links, dtype=np.int64)
+        pairs = np.unique(links)
+        numbers = np.searchsorted(pairs, links).astype(np.int32)
         uses = np.bincount(np.frombuffer(self.stretches, dtype=np.int32), minlength=len(self.sizes))
         times = np.bincount(numbers, weights=np.repeat(uses, np.frombuffer(self.sizes, dtype=np.int32)), minlength=len(pairs))
-        return {"pairs": pairs, "times": times.astype(np.int64), "links": numbers.astype(np.int32).tobytes(),
+        return {"pairs": pairs, "times": times.astype(np.int64), "links": numbers.tobytes(),
                 "sizes": self.sizes.tobytes(), "stretches": self.stretches.tobytes(), "lengths": self.lengths.tobytes()}
 
 
@@ -192,17 +214,21 @@ def _align_task(ranks_path: str, pieces_path: str, max_links: int):
                 at = len(chunk.lengths)
                 counts = chunk.add(text.as_py())
                 rows.append(dict(zip(schema.names, (number, at, doc_id.as_py(), *counts))))
-                held += len(counts[-1])
-                if chunk.full():
-                    rows.append({"chunk": number} | chunk.summary())
-                    number, chunk, held = number + 1, Chunk(aligner, max_links), BATCH
-                if held >= BATCH:
+                held += ROW + len(counts[-1])
+                if held >= BATCH or chunk.full():
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
                     rows, held = [], 0
-        if len(chunk.lengths):
-            rows.append({"chunk": number} | chunk.summary())
+                if chunk.full():
+                    yield pa.RecordBatch.from_pylist([{"chunk": number} | chunk.summary()], schema=schema)
+                    number, chunk = number + 1, Chunk(aligner, max_links)
+                    release_memory()
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            del rows
+        if len(chunk.lengths):
+            yield pa.RecordBatch.from_pylist([{"chunk": number} | chunk.summary()], schema=schema)
+        del chunk
+        release_memory()
 
     return run
 
@@ -210,7 +236,9 @@ def _align_task(ranks_path: str, pieces_path: str, max_links: int):
 def chunk_sums(totals: np.ndarray, best: np.ndarray, row: dict) -> tuple[np.ndarray, np.ndarray]:
     """Per document of a chunk: the sum of ``totals`` over its links, and its links whose pair is ``best``."""
     def sums(values: np.ndarray, members: str, sizes: str) -> np.ndarray:
-        running = np.concatenate([[0], np.cumsum(values[np.frombuffer(row[members], dtype=np.int32)])])
+        values = values[np.frombuffer(row[members], dtype=np.int32)]
+        running = np.zeros(len(values) + 1, dtype=np.int64)
+        np.cumsum(values, out=running[1:])
         ends = np.cumsum(np.frombuffer(row[sizes], dtype=np.int32))
         return np.diff(running[np.concatenate([[0], ends])])
 
@@ -220,11 +248,11 @@ def chunk_sums(totals: np.ndarray, best: np.ndarray, row: dict) -> tuple[np.ndar
 def _sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].as_py() for name in ("chunk", "links", "sizes", "stretches", "lengths")}
+            row = {name: batch.column(name)[i].as_buffer() for name in ("links", "sizes", "stretches", "lengths")}
             totals = batch.column("totals")[i].values
             sums, best = chunk_sums(totals.field("total").to_numpy(), totals.field("best").to_numpy(zero_copy_only=False), row)
             yield pa.RecordBatch.from_pydict({
-                "chunk": np.full(len(sums), row["chunk"]), "at": np.arange(len(sums), dtype=np.int32),
+                "chunk": np.full(len(sums), batch.column("chunk")[i].as_py()), "at": np.arange(len(sums), dtype=np.int32),
                 "count_sum": sums, "n_best": best})
 
 
